@@ -68,7 +68,7 @@ def write_svmlight(samples: DataFrame, path: str, label: str = "label", indices:
     write_lines(samples.select(svmlight_line(label, indices, values).alias("line")), "line", path)
 
 
-def parse_svmlight(lines: DataFrame, column: str = "value") -> DataFrame:
+def parse_svmlight(lines: DataFrame, column: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Parse SVMLight lines into label, indices and values; blank lines are skipped.
 
     Tokens split on runs of white space; index 0 is valid.  A token that does
@@ -79,9 +79,9 @@ def parse_svmlight(lines: DataFrame, column: str = "value") -> DataFrame:
     entries = F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
                           lambda t: F.split(t, ":"))
     parsed = lines.where(F.col(column).isNotNull() & (text != "")).select(
-        F.element_at(tokens, 1).try_cast("int").alias("label"), entries.alias("_e"))
+        *keep, F.element_at(tokens, 1).try_cast("int").alias("label"), entries.alias("_e"))
     return parsed.select(
-        "label",
+        *keep, "label",
         F.transform("_e", lambda e: F.element_at(e, 1).try_cast("int")).alias("indices"),
         F.transform("_e", lambda e: F.element_at(e, 2).try_cast("double")).alias("values"),
     )
