@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import features as FE
-from cohortlab.session import output_dir
+from cohortlab.session import checkpoint, output_dir
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.text import read_svmlight, write_delimited, write_lines
 
@@ -31,7 +31,8 @@ class MortalityFeatures:
     """The stages of the feature job over one pair of event and outcome tables.
 
     Stages are built lazily and shared, so a caller asking for several of them
-    plans the vocabulary only once.
+    plans the vocabulary only once.  The per-(subject, code) counts, which
+    every later stage reads, are materialized once in the checkpoint folder.
     """
 
     events: DataFrame
@@ -64,7 +65,7 @@ class MortalityFeatures:
 
     @property
     def counts(self) -> DataFrame:
-        return self._get("counts", lambda: FE.count_features(self.windowed))
+        return self._get("counts", lambda: checkpoint(FE.count_features(self.windowed)))
 
     @property
     def vocabulary(self) -> DataFrame:

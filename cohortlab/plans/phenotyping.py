@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import features as FE
 from cohortlab.operators import phenotype as PH
 from cohortlab.operators import records as R
-from cohortlab.session import output_dir
+from cohortlab.session import checkpoint, output_dir
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.text import write_delimited
 
@@ -120,7 +120,12 @@ def filtered_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_vectors(features: DataFrame) -> DataFrame:
-    """Sparse vectors over the (domain, code) vocabulary sorted by domain then code."""
+    """Sparse vectors over the (domain, code) vocabulary sorted by domain then code.
+
+    The feature table is materialized first: the vocabulary, its size and the
+    vectors all read it.
+    """
+    features = checkpoint(features)
     vocab = FE.sorted_vocabulary(features, ["domain", "code"])
     size = FE.vocabulary_size(vocab)
     indexed = FE.encode_codes(features, vocab, ["domain", "code"])
