@@ -63,6 +63,11 @@ def t2dm_phenotype(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PH.phenotype(clinical_records(spark, tables_dir))
 
 
+def t2dm_phenotype_strict_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phenotype labels where any abnormal glucose result also excludes a control."""
+    return PH.phenotype(clinical_records(spark, tables_dir), strict_controls=True)
+
+
 def phenotype_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t2dm_phenotype(spark, tables_dir).groupBy("label", "path").agg(F.count(F.lit(1)).alias("patients"))
 
