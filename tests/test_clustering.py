@@ -13,8 +13,10 @@ def test_eeg_matches_reference_sql(spark, sf001, name):
     assert_matches_sql(getattr(SG, name)(spark, sf001), sf001, name, digits=5)
 
 
-def test_standardized_matches_reference_sql(spark, sf0001):
-    assert_matches_sql(PC.standardized_features(spark, sf0001), sf0001, "standardized_features", digits=5)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_standardized_matches_reference_sql(spark, sf001, scale):
+    tables = sf001.replace("sf0.01", scale)
+    assert_matches_sql(PC.standardized_features(spark, tables), tables, "standardized_features", digits=6)
 
 
 def test_pca_matches_numpy_up_to_sign(spark, sf0001):
