@@ -68,9 +68,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and cut its lineage."""
+    """Materialize ``df`` in the reliable checkpoint folder and cut its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the action and again for the checkpoint file.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
