@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts as C
 from cohortlab.session import output_dir
 from cohortlab.sources.tables import read_table
-from cohortlab.sources.text import write_delimited
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -68,14 +67,34 @@ def _long_form(stats: DataFrame, metrics: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _lines(df: DataFrame, result: Column, columns: list[str]) -> DataFrame:
+    return df.select(result.alias("result"), F.concat_ws(",", *[F.col(c).cast("string") for c in columns]).alias("line"))
+
+
+def _write_results(events_stats: DataFrame, encounter_stats: DataFrame, record_stats: DataFrame, top: DataFrame,
+                   out_dir: str) -> None:
+    """Every result in its own folder ``result=<cohort>_<name>`` as headerless comma text, in one job."""
+    stats = {"event_count": (events_stats, ["avg_events", "min_events", "max_events"]),
+             "encounter_count": (encounter_stats, ["avg_encounters", "median_encounters", "min_encounters",
+                                                   "max_encounters"]),
+             "record_length": (record_stats, ["avg_days", "median_days", "min_days", "max_days"])}
+    parts = [_lines(df, F.concat(F.col("cohort"), F.lit(f"_{name}")), cols).withColumn("rank", F.lit(0))
+             for name, (df, cols) in stats.items()]
+    ranked_top = top.select(F.concat("cohort", F.lit("_top_"), F.lower("domain")).alias("result"),
+                            F.concat_ws(",", "event_id", F.col("event_count").cast("string")).alias("line"), "rank")
+    lines = reduce(DataFrame.unionByName, parts + [ranked_top])
+    lines.orderBy("result", "rank").select("result", "line").write.mode("overwrite").partitionBy("result").text(out_dir)
+
+
 def cohort_statistics(events: DataFrame, outcomes: DataFrame, out_dir: str | None = None,
                       k: int = 5) -> tuple[DataFrame, DataFrame]:
     """The whole statistics job on DataFrames.
 
     Returns the statistics in long form (cohort, metric, value) and the top-k
     code lists.  With ``out_dir`` each of the six statistics results (three
-    per cohort) is written to its own folder as headerless comma text, and the
-    six top-code lists too; reruns overwrite.
+    per cohort) and the six top-code lists is written to its own folder
+    ``result=<cohort>_<name>`` as headerless comma text, in a single write
+    job; reruns overwrite.
     """
     activity = C.patient_activity(events, outcomes).persist()
     events_stats = C.event_count_stats(activity)
@@ -93,16 +112,7 @@ def cohort_statistics(events: DataFrame, outcomes: DataFrame, out_dir: str | Non
                                   "record_min": "min_days", "record_max": "max_days"}),
     ])
     if out_dir:
-        results = {"event_count": events_stats, "encounter_count": encounter_stats,
-                   "record_length": record_stats}
-        for cohort in ("dead", "alive"):
-            for name, stats in results.items():
-                write_delimited(stats.where(F.col("cohort") == cohort).drop("cohort"),
-                                f"{out_dir}/{cohort}_{name}")
-            for domain in C.DOMAIN_PREFIXES:
-                write_delimited(top.where((F.col("cohort") == cohort) & (F.col("domain") == domain))
-                                .orderBy("rank").select("event_id", "event_count"),
-                                f"{out_dir}/{cohort}_top_{domain.lower()}")
+        _write_results(events_stats, encounter_stats, record_stats, top, out_dir)
     return long, top
 
 

@@ -41,3 +41,12 @@ def test_exact_median_even_count(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 10), ("b", 5)], "g string, v int")
     got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     assert got == {"a": 2.5, "b": 5.0}
+
+
+def test_job_writes_one_folder_per_result(spark, sf0001, scratch_dir):
+    import os
+    S.cohort_event_statistics(spark, sf0001, out_dir=f"{scratch_dir}/stats")
+    folders = sorted(f for f in os.listdir(f"{scratch_dir}/stats") if f.startswith("result="))
+    assert len(folders) == 12 and "result=dead_event_count" in folders and "result=alive_top_lab" in folders
+    lines = spark.read.text(f"{scratch_dir}/stats/result=alive_top_diag").collect()
+    assert 1 <= len(lines) <= 5 and all(len(r.value.split(",")) == 2 for r in lines)
