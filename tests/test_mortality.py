@@ -68,3 +68,20 @@ def test_global_index_is_dense_and_ordered(spark):
     got = sorted((r.idx, r.code) for r in rows)
     assert [i for i, _ in got] == list(range(1000))
     assert [c for _, c in got] == sorted(c for _, c in got)
+
+
+def test_outcome_label_rules(spark):
+    events = spark.createDataFrame(
+        [("a", "DIAG1", d.date(2020, 1, 10), 1.0), ("a", "DIAG1", None, 1.0),
+         ("b", "DIAG1", d.date(2020, 1, 10), 1.0), ("c", "DIAG1", d.date(2020, 1, 10), 1.0)],
+        "patient_id string, event_id string, event_time date, value double")
+    deaths = spark.createDataFrame(
+        [("a", d.date(2020, 3, 1), 1), ("a", d.date(2020, 2, 1), 1), ("a", d.date(2020, 2, 1), 1),
+         ("b", d.date(2020, 3, 1), 0), ("c", d.date(2020, 3, 1), None)],
+        "patient_id string, death_date date, label int")
+    got = {r.patient_id: (r.label, r.death_date, r.index_date)
+           for r in M.MortalityFeatures(events, deaths).index_dates.collect()}
+    assert got["a"] == (1, d.date(2020, 2, 1), d.date(2020, 1, 2))
+    assert got["b"] == (0, None, d.date(2020, 1, 10)) and got["c"] == (0, None, d.date(2020, 1, 10))
+    aligned = M.MortalityFeatures(events, deaths).aligned.collect()
+    assert len(aligned) == 4 and sum(r.time_difference is None for r in aligned) == 1

@@ -61,3 +61,20 @@ def test_lab_values_drop_empty_nan_and_text(spark):
                                   ["1,250.0", "", None, "NaN", "<0.5", "see note", "7"]],
                                  "member_id string, date_resulted string, result_name string, numeric_result string")
     assert sorted(r.value for r in lab_records(labs).collect()) == [7.0, 1250.0]
+
+
+def test_allow_lists_fold_case_but_keep_spaces(spark):
+    features = spark.createDataFrame(
+        [("1", "dx", "V77.1", 1.0), ("1", "lab", "Glucose", 5.0), ("1", "lab", " glucose", 4.0),
+         ("1", "med", "LANTUS ", 1.0)], "patient_id string, domain string, code string, value double")
+    filters = spark.createDataFrame([("icd9", "v77.1"), ("lab", "glucose"), ("med", "lantus")],
+                                    "list_name string, entry string")
+    got = sorted((r.domain, r.code) for r in P.restrict_to_allow_lists(features, filters).collect())
+    assert got == [("dx", "V77.1"), ("lab", "Glucose")]
+
+
+def test_first_drug_times_compare_strictly(spark):
+    t = d.datetime(2020, 1, 1, 8)
+    recs = _records(spark, [("x", "dx", "250.00", t, None), ("x", "med", "metformin", None, None),
+                            ("x", "med", "lantus", t, None)])
+    assert PH.phenotype(recs).first().label == 3
