@@ -91,3 +91,13 @@ def test_roc_auc_with_ties(spark):
     assert abs(roc_auc(df).first().auc - 0.875) < 1e-12
     pts = sorted((r.fpr, r.tpr) for r in roc_curve(df).collect())
     assert pts == [(0.0, 0.0), (0.0, 0.5), (0.5, 1.0), (1.0, 1.0)]
+
+
+def test_ensemble_auc_matches_pairwise_count(spark, sf001):
+    scored = [(r.probability, r.label) for r in E.score_ensemble(spark, sf001).collect()]
+    pos = [p for p, y in scored if y == 1]
+    neg = [p for p, y in scored if y != 1]
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    got = E.ensemble_roc_auc(spark, sf001).first()
+    assert got.n_pos == len(pos) and got.n_neg == len(neg)
+    assert abs(got.auc - wins / (len(pos) * len(neg))) < 1e-12
