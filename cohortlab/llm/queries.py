@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.language_parsing import identify_languages, train_languages
+from cohortlab.llm.licence_scan import scan_licences
 from cohortlab.llm.page_text import extract_main_text
 from cohortlab.llm.piece_tokens import token_digests
 from cohortlab.llm.quality_outliers import reject_outliers
+from cohortlab.llm.shingle_join import link_texts
 from cohortlab.llm.source_mixing import mix_sources
+from cohortlab.llm.vector_links import link_vectors
+from cohortlab.llm.warc_packages import read_packages, write_packages
+from cohortlab.session import output_dir
 from cohortlab.sources.tables import read_table
 
 
@@ -50,3 +55,27 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that a mix of the sources at weights 5, 2, 1 takes."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    return link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return link_texts(read_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to packaged web archives and list the records read back from them."""
+    packages = write_packages(read_table(spark, tables_dir, "pages"), output_dir(spark, "page-archive"))
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).cast("long")
+    return read_packages(packages, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
