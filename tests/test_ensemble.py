@@ -69,11 +69,11 @@ def test_worked_sgd_step(spark):
     assert abs(train_logistic(one, eta=0.1, mu=0.0, binary_gradient=True).first().weight - 0.05) < 1e-12
 
 
-def test_sharded_training_averages_and_bounds_shards(spark):
+def test_sharded_training_averages_weights(spark):
     from cohortlab.operators.learning import train_logistic
     rows = [(f"{i:04d}", i % 2, [i % 7], [1.0]) for i in range(200)]
     df = spark.createDataFrame(rows, "patient_id string, label int, indices array<int>, values array<double>")
-    got = train_logistic(df, max_shard_rows=50).collect()
+    got = train_logistic(df, shards=4).collect()
     assert sorted(r.idx for r in got) == list(range(7))
     assert all(abs(r.weight) < 0.1 for r in got)
 
@@ -101,3 +101,15 @@ def test_ensemble_auc_matches_pairwise_count(spark, sf001):
     got = E.ensemble_roc_auc(spark, sf001).first()
     assert got.n_pos == len(pos) and got.n_neg == len(neg)
     assert abs(got.auc - wins / (len(pos) * len(neg))) < 1e-12
+
+
+def test_training_is_one_pass_whatever_the_size_and_bounded_by_rows(spark):
+    from cohortlab.operators.learning import train_logistic
+    rows = [(f"{i:04d}", i % 2, [i % 7], [1.0]) for i in range(300)]
+    df = spark.createDataFrame(rows, "patient_id string, label int, indices array<int>, values array<double>")
+    w = [0.0] * 7
+    for _, y, (f,), _ in rows:
+        w[f] = (1 - 2 * 0.001 * 0.01) * w[f] - 0.01 * (1 / (1 + math.exp(-w[f])) - y)
+    got = {r.idx: r.weight for r in train_logistic(df).collect()}
+    assert all(abs(got[i] - w[i]) < 1e-12 for i in range(7))
+    assert train_logistic(df, max_rows=3).count() <= 3
