@@ -55,17 +55,16 @@ def patient_activity(events: DataFrame, outcomes: DataFrame, id_col: str = "pati
                      code_col: str = "event_id", date_col: str = "event_time") -> DataFrame:
     """One row per subject: cohort, events, distinct dates, first and last date, record days.
 
-    A single aggregation per subject; partial aggregation keeps a subject
-    with a large share of all rows from landing whole in one task.
+    Events are aggregated before the cohort is joined, so a subject with a
+    large share of all rows is reduced where its rows are read.
     """
-    tagged = tag_cohort(events.select(id_col, code_col, date_col), outcomes, id_col)
-    per_subject = tagged.groupBy(id_col, "cohort").agg(
+    per_subject = events.groupBy(id_col).agg(
         F.count(code_col).alias("event_count"),
         F.count_distinct(date_col).alias("encounter_count"),
         F.min(date_col).alias("first_date"),
         F.max(date_col).alias("last_date"),
     )
-    return per_subject.withColumn("record_days", F.datediff("last_date", "first_date"))
+    return tag_cohort(per_subject, outcomes, id_col).withColumn("record_days", F.datediff("last_date", "first_date"))
 
 
 def event_count_stats(activity: DataFrame) -> DataFrame:
@@ -104,10 +103,10 @@ def record_length_stats(activity: DataFrame) -> DataFrame:
 def code_frequency(events: DataFrame, outcomes: DataFrame, id_col: str = "patient_id",
                    code_col: str = "event_id") -> DataFrame:
     """Per (cohort, code): domain, event rows and distinct subjects."""
-    tagged = tag_cohort(events.select(id_col, code_col), outcomes, id_col).where(F.col(code_col).isNotNull())
-    return tagged.groupBy("cohort", code_col).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_distinct(id_col).alias("patient_count"),
+    per_subject = events.where(F.col(code_col).isNotNull()).groupBy(id_col, code_col).agg(F.count(F.lit(1)).alias("_n"))
+    return tag_cohort(per_subject, outcomes, id_col).groupBy("cohort", code_col).agg(
+        F.sum("_n").alias("event_count"),
+        F.count(id_col).alias("patient_count"),
     ).select("cohort", code_col, code_domain(code_col).alias("domain"), "event_count", "patient_count")
 
 

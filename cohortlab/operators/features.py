@@ -50,6 +50,20 @@ def observation_window(aligned: DataFrame, days: int = 2000) -> DataFrame:
                          & F.col("time_difference").between(0, days))
 
 
+def windowed_counts(events: DataFrame, index: DataFrame, days: int = 2000, id_col: str = "patient_id",
+                    code_col: str = "event_id", date_col: str = "event_time") -> DataFrame:
+    """Events per (subject, code) inside the observation window, as ``feature_value``.
+
+    Events are counted per day before the index dates are joined, so a subject
+    with very many events does not reach the join row by row.
+    """
+    daily = events.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy(id_col, code_col, date_col).agg(
+        F.count(F.lit(1)).alias("_n"))
+    age = F.datediff("index_date", date_col)
+    return daily.join(index.select(id_col, "index_date"), id_col).where(age.between(0, days)).groupBy(
+        id_col, code_col).agg(F.sum("_n").alias("feature_value"))
+
+
 def subject_labels(windowed: DataFrame, id_col: str = "patient_id") -> DataFrame:
     """Distinct (subject, label) among windowed events."""
     return windowed.select(id_col, "label").distinct()
