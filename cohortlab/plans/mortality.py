@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import features as FE
-from cohortlab.session import checkpoint, output_dir
+from cohortlab.session import checkpoint, job_dir, output_dir
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.text import read_svmlight, write_delimited, write_lines
 
@@ -65,7 +65,8 @@ class MortalityFeatures:
 
     @property
     def counts(self) -> DataFrame:
-        return self._get("counts", lambda: checkpoint(FE.count_features(self.windowed)))
+        return self._get("counts", lambda: checkpoint(
+            FE.windowed_counts(self.events, self.index_dates, self.window_days)))
 
     @property
     def vocabulary(self) -> DataFrame:
@@ -87,7 +88,8 @@ class MortalityFeatures:
 
     @property
     def labels(self) -> DataFrame:
-        return self._get("labels", lambda: FE.subject_labels(self.windowed))
+        return self._get("labels", lambda: FE.subject_labels(
+            self.counts.select("patient_id").distinct().join(self.index_dates, "patient_id")))
 
     @property
     def samples(self) -> DataFrame:
@@ -178,4 +180,4 @@ def mortality_feature_job(mf: MortalityFeatures, out_dir: str) -> DataFrame:
 
 def mortality_feature_etl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return mortality_feature_job(MortalityFeatures.from_tables(spark, tables_dir),
-                                 out_dir or output_dir(spark, "mortality_features"))
+                                 out_dir or job_dir(spark, "mortality_features"))

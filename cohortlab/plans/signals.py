@@ -10,7 +10,6 @@ the three earliest segments, with all segments as one batch.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -80,7 +79,6 @@ class SeizureModel:
         return self.best.predict(self.signals)
 
 
-@lru_cache(maxsize=4)
 def _seizure_model(spark: SparkSession, tables_dir: str) -> SeizureModel:
     return SeizureModel(load_seizure_signals(spark, tables_dir))
 

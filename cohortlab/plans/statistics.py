@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts as C
-from cohortlab.session import output_dir
+from cohortlab.session import job_dir
 from cohortlab.sources.tables import read_table
 
 
@@ -119,5 +119,5 @@ def cohort_statistics(events: DataFrame, outcomes: DataFrame, out_dir: str | Non
 def cohort_event_statistics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the statistics job, writing its result folders, and return the long-form statistics."""
     events, deaths = _inputs(spark, tables_dir)
-    long, _ = cohort_statistics(events, deaths, out_dir or output_dir(spark, "cohort_statistics"))
+    long, _ = cohort_statistics(events, deaths, out_dir or job_dir(spark, "cohort_statistics"))
     return long

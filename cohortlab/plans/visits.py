@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import clustering as CL
 from cohortlab.operators import sequences as SQ
-from cohortlab.session import output_dir
+from cohortlab.session import job_dir, output_dir
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.text import save_dataset, write_predictions
 
@@ -64,7 +64,7 @@ def labelled_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visit_sequence_etl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the category map and ids, labels and sequences partitioned by split; return the sequences."""
-    out = out_dir or output_dir(spark, "visit_sequences")
+    out = out_dir or job_dir(spark, "visit_sequences")
     seqs = labelled_sequences(spark, tables_dir)
     save_dataset(seqs, icd9_category_vocabulary(spark, tables_dir), out)
     return seqs
@@ -78,8 +78,8 @@ def recency_features(seqs: DataFrame, n_features: int, decay: float = RECENCY_DE
     weights = codes.groupBy("subject_id", "idx").agg(F.sum("w").alias("value"))
     vectors = weights.groupBy("subject_id").agg(F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("_e"))
     vectors = vectors.select("subject_id", F.col("_e.idx").alias("indices"), F.col("_e.value").alias("values"))
-    dense = CL.densify(seqs.select("subject_id", "split", "mortality").join(vectors, "subject_id", "left"),
-                       n_features).withColumn("n_visits", F.size(F.col("indices")))
+    subjects = seqs.select("subject_id", "split", "mortality", F.size("visits").alias("n_visits"))
+    dense = CL.densify(subjects.join(vectors, "subject_id", "left"), n_features)
     return dense.select("subject_id", "split", "mortality",
                         array_to_vector(F.concat("dense", F.array(F.log1p(F.coalesce(
                             F.col("n_visits").cast("double"), F.lit(0.0)))))).alias("features"))

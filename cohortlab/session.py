@@ -81,13 +81,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def _output_root(spark: SparkSession) -> str:
+    root = spark.conf.get("cohortlab.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/cohortlab-output"
+    return root.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The one folder that all runs of ``job`` write to, so that a rerun replaces earlier results."""
+    return f"{_output_root(spark)}/{job}"
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``.
 
     It lies under ``cohortlab.output.dir`` when set, else beside the
     checkpoints, so that it is shared storage whenever checkpoints are.
     """
-    root = spark.conf.get("cohortlab.output.dir", None)
-    if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/cohortlab-output"
-    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{_output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

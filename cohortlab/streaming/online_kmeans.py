@@ -11,6 +11,7 @@ last committed model.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,10 @@ from cohortlab.operators.clustering import Centres, online_kmeans_update
 def _state(spark: SparkSession, state_path: str, before: int | None = None) -> tuple[int, Centres] | None:
     try:
         stored = spark.read.parquet(f"{state_path}/models")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # no batch has stored a model yet
     if before is not None:
         stored = stored.where(F.col("batch") < before)
     last = stored.agg(F.max("batch")).first()[0]
