@@ -117,7 +117,7 @@ def _survey(docs: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """``key, id``: so many of each text's rarest shingles that similar texts share at least one.
+    """``key, id, n``: so many of each text's rarest shingles that similar texts share at least one, and its set size.
 
     Any common order of all shingles gives exact results; ranking ``common`` ones
     last, the most frequent at the very end, keeps tiles small.
@@ -140,19 +140,19 @@ def _rare_shingles(docs: DataFrame, common: np.ndarray, percent: int) -> DataFra
                     own = flat[end - n : end]
                     chosen.append(np.partition(own, k - 1)[:k] if k else own)
                 keys = _mix(np.concatenate(chosen)) >> _U(16)
-                yield pd.DataFrame({"key": keys.view(np.int64), "id": np.repeat(part["id"].to_numpy(), take)})
+                yield pd.DataFrame({"key": keys.view(np.int64), "id": np.repeat(part["id"].to_numpy(), take),
+                                    "n": np.repeat(sizes, take)})
 
-    return docs.mapInPandas(choose, "key long, id long")
+    return docs.mapInPandas(choose, "key long, id long, n long")
 
 
-def _settle(pairs: DataFrame, texts: DataFrame, percent: int, tile: int = 500) -> DataFrame:
+def _settle(pairs: DataFrame, docs: DataFrame, percent: int, tile: int = 500) -> DataFrame:
     """Those of the pairs ``(id, hub)`` that are similar; texts are compared where their hub is, ``tile`` at a time."""
     tiles = pairs.groupBy("hub").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
-    part = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("tile")
-    spokes = pairs.join(tiles, "hub").select("id", "hub", part).join(texts, "id").select(
-        "hub", "tile", F.lit(1).alias("spoke"), "id", "text")
-    hubs = tiles.select("hub", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")).join(
-        texts.withColumnRenamed("id", "hub"), "hub").select("hub", "tile", F.lit(0), F.col("hub"), "text")
+    part = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    spokes = pairs.join(tiles, "hub").select("id", "hub", part.alias("tile"), F.lit(1).alias("spoke"))
+    hubs = tiles.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), F.lit(0))
+    placed = docs.join(spokes.union(hubs), "id").select("hub", "tile", "spoke", "id", "text")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hub, own = None, np.array([], dtype=np.uint64)
@@ -166,7 +166,7 @@ def _settle(pairs: DataFrame, texts: DataFrame, percent: int, tile: int = 500) -
                         found.append((name, at[0]))
                 yield pd.DataFrame(found, columns=["id", "hub"], dtype="int64")
 
-    return spokes.union(hubs).repartition("hub", "tile").sortWithinPartitions("hub", "tile", "spoke").mapInPandas(
+    return placed.repartition("hub", "tile").sortWithinPartitions("hub", "tile", "spoke").mapInPandas(
         compare, "id long, hub long")
 
 
@@ -187,16 +187,19 @@ def link_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text:
 
     equal = sets.where("n > 0").groupBy("n", "f", "g").agg(F.min("id").alias("first"))
     copies = checkpoint(sets.where("n > 0").join(equal, ["n", "f", "g"]).select("id", "first", "n"))
-    key = Window.partitionBy("key")
-    met = _rare_shingles(docs, ranked, percent).select(
-        "key", "id", F.min("id").over(key).alias("hub"), F.max("id").over(key).alias("last")).where("hub < last")
-    met = checkpoint(met.join(copies.where("id = first").select("id", "n"), "id").select("key", "id", "hub", "n"))
-    texts = checkpoint(docs.join(met.select("id").distinct(), "id"))
+    # Of the texts that share a rare shingle, only those with a neighbour of similar size can have a partner.
+    key, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n", "id")
+    near_size = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (
+        F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
+    met = _rare_shingles(docs, ranked, percent).select("*", near_size.alias("near")).where("near").drop("near")
+    band = F.floor(F.log("n") / F.lit(float(np.log(100 / min(percent, 99))))).alias("band")
+    met = met.join(copies.where("id = first").select("id"), "id").select("key", "id", "n", band)
+    met = checkpoint(met.select("key", "id", "n", F.min("id").over(Window.partitionBy("key", "band")).alias("hub")))
 
     # First each text against the hub that it shares most with, then all pairs that are still apart.
     best = met.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("shared")).groupBy("id").agg(
         F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
-    near = checkpoint(_settle(best, texts, percent))
+    near = checkpoint(_settle(best, docs, percent))
     group = connected_components(near, "id", "hub")
     apart = met.join(group, "id", "left").select("key", "id", "n", F.coalesce("component_id", "id").alias("group"))
     apart = apart.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high")).where(
@@ -204,7 +207,7 @@ def link_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text:
     other = apart.select("key", F.col("id").alias("hub"), F.col("n").alias("m"), F.col("group").alias("g"))
     close = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (F.col("id") > F.col("hub"))
     pairs = checkpoint(apart.join(other, "key").where((F.col("group") != F.col("g")) & close).select("id", "hub").distinct())
-    links = near.union(_settle(pairs, texts, percent)).union(copies.where("id <> first").select("id", "first"))
+    links = near.union(_settle(pairs, docs, percent)).union(copies.where("id <> first").select("id", "first"))
     component = connected_components(links, "id", "hub")
     return sets.join(component, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
