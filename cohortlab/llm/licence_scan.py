@@ -78,9 +78,11 @@ def scan_licences(docs: DataFrame, templates: dict[str, str] | None = None, thre
         F.array().cast("array<string>"))
     passages = rows.select("doc_id", F.posexplode(F.concat(lines, whole)).alias("at", "passage")).where(
         F.length("passage") <= int(longest * 12)).select("doc_id", "at", _words(F.col("passage")).alias("w")).select(
-        "doc_id", "at", F.when(F.size("w") <= int(longest), _bigrams("w")).alias("b"))
-    # explode() would add a filter on the bigrams below their making, and so make them again for every word.
-    shared = passages.select("doc_id", "at", F.size("b").alias("n"), F.explode_outer("b").alias("bigram")).join(
+        "doc_id", "at", F.when(F.size("w") <= int(longest), _bigrams("w")).alias("b")).select(
+        "doc_id", "at", "b", F.coalesce(F.size("b"), F.lit(0)).alias("n"))
+    # A plain explode(), or a nullable n, would add a filter below the making of the bigrams that makes them again for
+    # every word.
+    shared = passages.select("doc_id", "at", "n", F.explode_outer("b").alias("bigram")).join(
         F.broadcast(known), "bigram").where((F.col("n") <= F.col("m") * ratio) & (F.col("m") <= F.col("n") * ratio))
     matches = shared.groupBy("doc_id", "at", "licence", "n", "m").agg(F.count("*").alias("common")).select(
         "doc_id", "licence", (2 * F.col("common") / (F.col("n") + F.col("m"))).alias("score")).where(F.col("score") >= threshold)
