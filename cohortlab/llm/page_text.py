@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.session import output_dir
+
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup "
@@ -134,7 +136,10 @@ def extract_main_text(pages: DataFrame, run: int = 8, covered: float = 0.5, shar
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), host.alias("host"),
                         F.col(page).alias("html"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards"))
+    # Written out, this small table has a known size: Spark then sends it to the pages instead of moving them by host.
+    spark, folder = pages.sparkSession, output_dir(pages.sparkSession, "host-shards")
+    rows.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")).where("shards > 1").write.parquet(folder)
+    sizes = spark.read.parquet(folder)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,6 +151,7 @@ def extract_main_text(pages: DataFrame, run: int = 8, covered: float = 0.5, shar
         return shard[["page_id", "url"]].assign(text=main_texts(shard, run, covered))
 
     cut_rows = rows.mapInPandas(cut, "page_id long, url string, host string, texts string, places string")
-    shard = F.pmod(F.xxhash64("page_id"), F.col("shards")).alias("shard")
-    return cut_rows.join(sizes, "host").select("*", shard).groupBy("host", "shard").applyInPandas(
-        extract, "page_id long, url string, text string")
+    shard = F.pmod(F.xxhash64("page_id"), F.coalesce("shards", F.lit(1))).alias("shard")
+    # The explicit repartition keeps the shards of a large host apart where the join has gathered it.
+    return cut_rows.join(sizes, "host", "left").select("*", shard).drop("shards").repartition("host", "shard").groupBy(
+        "host", "shard").applyInPandas(extract, "page_id long, url string, text string")
