@@ -138,7 +138,8 @@ def train_languages(docs: DataFrame, letters: int = 60_000, documents: int = 100
     order = Window.partitionBy("lang").orderBy(F.desc("usual"), F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang", F.length("text").between(200, 4 * share).alias("usual")).select(
         "doc_id", F.row_number().over(order).alias("nth")).where(F.col("nth") <= documents)
-    rows = labelled.join(chosen, "doc_id").select("lang", "nth", F.substring("text", 1, 4 * share).alias("text"))
+    # At most ``documents`` ids per language are sent to the tasks, so that no text has to be shuffled.
+    rows = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "nth", F.substring("text", 1, 4 * share).alias("text"))
     texts: dict[str, str] = {}
     for row in sorted(rows.collect(), key=lambda r: (r.lang, r.nth, r.text)):
         texts[row.lang] = (texts.get(row.lang, "") + " " + normalise(row.text)[:share])[:letters]
