@@ -111,3 +111,18 @@ def svmlight_line(label: ColumnLike, indices: ColumnLike, values: ColumnLike) ->
 def map_codes(c: ColumnLike, transform: Callable[[Column], Column] = icd9_category) -> Column:
     """Apply a caller-supplied code transform (a Column function or a pandas UDF)."""
     return transform(_col(c))
+
+
+#: Ranges of the ICD-9 chapters by the first three digits of a code.
+ICD9_CHAPTERS = ((1, 139), (140, 239), (240, 279), (280, 289), (290, 319), (320, 389), (390, 459), (460, 519), (520, 579),
+                 (580, 629), (630, 679), (680, 709), (710, 739), (740, 759), (760, 779), (780, 799), (800, 999))
+
+
+def icd9_chapter(c: ColumnLike) -> Column:
+    """ICD-9 chapter of a code without dots: ``E``, ``V`` or a range such as ``001-139``; null if there is none."""
+    code = _col(c)
+    number = F.when(code.rlike("^[0-9]{3}"), F.substring(code, 1, 3).try_cast("int"))
+    chapter = F.when(F.substring(code, 1, 1).isin("E", "V"), F.substring(code, 1, 1))
+    for low, high in ICD9_CHAPTERS:
+        chapter = chapter.when(number.between(low, high), F.lit(f"{low:03d}-{high:03d}"))
+    return chapter

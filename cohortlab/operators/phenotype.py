@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators.indexing import global_index
+
 # Type 1 diabetes diagnoses: 250.x1 and 250.x3 for x = 0..9.
 TYPE1_DX = ("250.01", "250.03", "250.11", "250.13", "250.21", "250.23", "250.31", "250.33", "250.41", "250.43",
             "250.51", "250.53", "250.61", "250.63", "250.71", "250.73", "250.81", "250.83", "250.91", "250.93")
@@ -144,3 +146,37 @@ def first_occurrence(records: DataFrame, code_sets: dict[str, tuple[str, ...]],
         aggs.append(F.min(F.when(cond, F.col("ts"))).alias(name))
     rows = records if domain is None else records.where(F.col("domain") == domain)
     return rows.where(in_any).groupBy("patient_id").agg(*aggs)
+
+
+def cohort_flow(records: DataFrame, rules: PhenotypeRules = T2DM) -> DataFrame:
+    """Patients left after each inclusion and exclusion step, empty steps included: ``step, name, patients``."""
+    flags = phenotype_flags(records, rules)
+    path, typed = _case_path(flags), ~F.col("type1_dx") & F.col("type2_dx")
+    control = F.col("normal_glucose") & ~F.col("related_dx")
+    steps = {"all": F.lit(True), "no_type1_diagnosis": ~F.col("type1_dx"), "type2_diagnosis": typed, "case_a": path == "a",
+             "type1_drug": typed & F.col("type1_med"), "case_b": path == "b",
+             "both_drugs": typed & F.col("type1_med") & F.col("type2_med"), "case_c": path == "c",
+             "normal_glucose": F.col("normal_glucose"), "control": control, "other": path.isNull() & ~control}
+    counts = flags.agg(*[F.count_if(kept).alias(name) for name, kept in steps.items()])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(name).alias("name"), F.col(name).alias("patients"))
+        for i, name in enumerate(steps, 1)])))
+
+
+def match_controls(labels: DataFrame, patients: DataFrame) -> DataFrame:
+    """Pair each case with one control of the same sex and birth year, both in ascending id order.
+
+    Positions come from one distributed numbering, so a large group isn't
+    ranked in one task.  Patients without a sex or birth year stay unmatched.
+    """
+    known = patients.select(F.col("subject_id").alias("patient_id"), "sex", F.regexp_extract(
+        "dob", "^([0-9]{4})", 1).try_cast("int").alias("birth_year")).where("sex is not null and birth_year is not null")
+    people = labels.where(F.col("label").isin(1, 2)).select("patient_id", "label").join(known, "patient_id")
+    group = ["label", "sex", "birth_year"]
+    placed = global_index(people, [*group, "patient_id"], "place", dtype="long")
+    first = placed.groupBy(*group).agg(F.min("place").alias("first"))
+    placed = placed.join(first, group).withColumn("nth", F.col("place") - F.col("first"))
+    side = lambda label, name: placed.where(F.col("label") == label).select(
+        F.col("patient_id").alias(name), "sex", "birth_year", "nth")
+    return side(1, "case_id").join(side(2, "control_id"), ["sex", "birth_year", "nth"]).select(
+        "case_id", "control_id", "sex", "birth_year")

@@ -116,3 +116,24 @@ def linear_predictor(weights: np.ndarray, bias: np.ndarray) -> Callable[[], Call
         return predict
 
     return make
+
+
+def fading_memory(decay: float = 0.5) -> Callable[[], Callable[[list], np.ndarray]]:
+    """A predictor factory for visit sequences: a recurrent model of one state with fixed category weights.
+
+    Each visit turns the state h into tanh(decay * h + the weights of its
+    distinct categories); the logits are -h and h.
+    """
+    def make():
+        def predict(rows: list) -> np.ndarray:
+            states = []
+            for visits in rows:
+                state = 0.0
+                for visit in visits:
+                    codes = np.unique(np.asarray(visit, dtype=np.int64))
+                    state = np.tanh(decay * state + ((37 * codes % 129 - 64) / 64).sum())
+                states.append(state)
+            return np.stack([-np.array(states), np.array(states)], axis=1)
+        return predict
+
+    return make

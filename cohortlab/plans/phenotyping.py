@@ -156,3 +156,13 @@ def diabetes_phenotyping(spark: SparkSession, tables_dir: str, out_dir: str | No
         write_delimited(features.where(F.col("domain") == domain).select("patient_id", "code", "value")
                         .orderBy("patient_id", "code"), f"{out}/{name}_features")
     return labels
+
+
+def phenotype_cohort_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many patients each step of the phenotype rules leaves."""
+    return PH.cohort_flow(clinical_records(spark, tables_dir))
+
+
+def case_control_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases, each with one control of the same sex and birth year."""
+    return PH.match_controls(t2dm_phenotype(spark, tables_dir), read_table(spark, tables_dir, "patients"))

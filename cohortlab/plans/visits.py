@@ -10,16 +10,20 @@ logistic model scores the test subjects.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.scalar import icd9_chapter, map_codes
 from cohortlab.operators import clustering as CL
 from cohortlab.operators import sequences as SQ
-from cohortlab.session import job_dir, output_dir
+from cohortlab.operators.signals import fading_memory, score_batches
+from cohortlab.session import checkpoint, job_dir, output_dir
 from cohortlab.sources.tables import read_table
-from cohortlab.sources.text import save_dataset, write_predictions
+from cohortlab.sources.text import load_dataset, save_dataset, write_predictions
 
 RECENCY_DECAY = 0.5
 
@@ -97,3 +101,27 @@ def mortality_sequence_scoring(spark: SparkSession, tables_dir: str, out_dir: st
         "subject_id", vector_to_array("probability")[1].alias("probability"))
     write_predictions(scored, out, "subject_id", "probability")
     return scored.select(F.col("subject_id").alias("SUBJECT_ID"), F.col("probability").alias("MORTALITY"))
+
+
+def saved_sequence_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           make_predictor: Callable | None = None) -> DataFrame:
+    """Save the sequences, load the test split back, score it with a supplied model and write the predictions."""
+    out = out_dir or output_dir(spark, "saved_sequence_scoring")
+    visit_sequence_etl(spark, tables_dir, f"{out}/dataset")
+    seqs, _ = load_dataset(spark, f"{out}/dataset", "test")
+    scored = score_batches(seqs.select("subject_id", F.size("visits").alias("length"), "visits"),
+                           make_predictor or fading_memory(), "visits", "subject_id", 2, ["length"])
+    scored = checkpoint(scored.select("subject_id", "length", "logits", "predicted",
+                                      F.col("probabilities")[1].alias("probability")))
+    write_predictions(scored, f"{out}/predictions")
+    return scored
+
+
+def icd9_chapter_mortality(spark: SparkSession, tables_dir: str,
+                           grouping: Callable[[Column], Column] = icd9_chapter) -> DataFrame:
+    """Subjects with a diagnosis of each code group, and the share of them who died."""
+    groups = read_table(spark, tables_dir, "diagnoses_icd").select(
+        "subject_id", map_codes("icd9_code", grouping).alias("chapter")).where("chapter is not null").distinct()
+    counts = groups.join(read_table(spark, tables_dir, "icu_mortality"), "subject_id").groupBy("chapter").agg(
+        F.count("*").alias("subjects"), F.count_if(F.col("mortality") == 1).alias("deaths"))
+    return counts.select("*", (F.col("deaths") / F.col("subjects")).alias("mortality_rate"))
