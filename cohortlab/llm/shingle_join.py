@@ -2,10 +2,11 @@
 
 Two texts can only reach the wanted similarity if they share one of their rarest
 shingles, and only if their sizes are close.  Texts that share such a shingle form
-a tile with one text as its hub; inside a tile, hashed bitmaps bound the overlap
-from above, and pairs that pass are settled by intersecting sorted shingle
-arrays.  Most copies link to a hub at once, so only pairs between groups that are
-still apart have to be listed afterwards.
+a tile whose hub is the text that shares most with the others; inside a tile,
+hashed bitmaps bound the overlap from above, and pairs that pass are settled by
+intersecting sorted shingle arrays.  Most copies link to a hub at once.  Pairs
+between groups that are still apart are listed afterwards, in tiles by size, and
+only where the places of the shared shingle leave room for the wanted overlap.
 """
 
 from __future__ import annotations
@@ -117,7 +118,9 @@ def _survey(docs: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """``key, id, n``: so many of each text's rarest shingles that similar texts share at least one, and its set size.
+    """``key, id, n, place``: so many of each text's rarest shingles that similar texts share at least one.
+
+    ``n`` is the size of the text's set and ``place`` the number of its shingles that are rarer.
 
     Any common order of all shingles gives exact results; ranking ``common`` ones
     last, the most frequent at the very end, keeps tiles small.
@@ -138,12 +141,44 @@ def _rare_shingles(docs: DataFrame, common: np.ndarray, percent: int) -> DataFra
                 take = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
                 for end, n, k in zip(np.cumsum(sizes), sizes, take):
                     own = flat[end - n : end]
-                    chosen.append(np.partition(own, k - 1)[:k] if k else own)
+                    chosen.append(np.sort(np.partition(own, k - 1)[:k]) if k else own)
                 keys = _mix(np.concatenate(chosen)) >> _U(16)
                 yield pd.DataFrame({"key": keys.view(np.int64), "id": np.repeat(part["id"].to_numpy(), take),
-                                    "n": np.repeat(sizes, take)})
+                                    "n": np.repeat(sizes, take),
+                                    "place": np.arange(take.sum()) - np.repeat(np.cumsum(take) - take, take)})
+
+    return docs.mapInPandas(choose, "key long, id long, n long, place long")
+
 
-    return docs.mapInPandas(choose, "key long, id long, n long")
+def _pairs_apart(met: DataFrame, percent: int) -> DataFrame:
+    """``id, hub``: pairs of texts from different groups that can be similar, from ``key, id, n, place, rank, group``.
+
+    The first shingle that two similar texts share leaves at least the wanted
+    overlap behind its place in both.  So it stands early in the smaller text, and
+    its place in the larger one limits the smaller one's size.  Tiles of a key and a
+    narrow size band hold just these partners; two texts of the key's main group,
+    which is the group of its most central text, never meet.
+    """
+    key = Window.partitionBy("key")
+    step = float(np.log(100 / min(percent, 99))) / 6
+    band = lambda size: F.floor(F.log(size) / F.lit(step))
+    rows = met.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high"),
+                      F.max(F.struct("rank", "group")).over(key)["group"].alias("main")).where("low < high")
+    left = (F.col("n") - F.col("place")) * (100 + percent)
+    smaller = rows.where(left >= 2 * percent * F.col("n")).select(
+        "key", band("n").alias("band"), (F.col("group") == F.col("main")).alias("in_main"), "id", "n", "group", left.alias("left"))
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.least("n", F.floor((left - F.col("n") * percent) / percent))
+    larger = rows.select("*", least.alias("least"), most.alias("most")).where("least <= most").select(
+        "key", F.explode(F.sequence(band("least"), band("most"))).alias("band"), F.col("id").alias("hub"), F.col("n").alias("m"),
+        F.col("group").alias("g"), "most", F.when(F.col("group") == F.col("main"), F.array(F.lit(False))).otherwise(
+            F.array(F.lit(False), F.lit(True))).alias("meets"))
+    larger = larger.select("*", F.explode("meets").alias("in_main")).drop("meets")
+    size = F.struct("n", "id") < F.struct(F.col("m").alias("n"), F.col("hub").alias("id"))
+    fits = (F.col("n") <= F.col("most")) & (F.col("n") * 100 >= F.col("m") * percent) & (
+        F.col("left") >= percent * (F.col("n") + F.col("m")))
+    return smaller.join(larger, ["key", "band", "in_main"]).where(
+        (F.col("group") != F.col("g")) & size & fits).select("id", "hub").distinct()
 
 
 def _settle(pairs: DataFrame, docs: DataFrame, percent: int, tile: int = 500) -> DataFrame:
@@ -191,22 +226,22 @@ def link_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text:
     key, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n", "id")
     near_size = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (
         F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
-    met = _rare_shingles(docs, ranked, percent).select("*", near_size.alias("near")).where("near").drop("near")
+    met = _rare_shingles(docs, ranked, percent).select(
+        "*", near_size.alias("near"), F.count("*").over(key).alias("holders")).where("near").drop("near")
+    # A text is central if many others hold its rare shingles; changed copies have more shingles of their own.
+    rank = (F.sum("holders").over(Window.partitionBy("id")) / F.col("n")).alias("rank")
     band = F.floor(F.log("n") / F.lit(float(np.log(100 / min(percent, 99))))).alias("band")
-    met = met.join(copies.where("id = first").select("id"), "id").select("key", "id", "n", band)
-    met = checkpoint(met.select("key", "id", "n", F.min("id").over(Window.partitionBy("key", "band")).alias("hub")))
+    met = met.join(copies.where("id = first").select("id"), "id").select("key", "id", "n", "place", rank, band)
+    central = F.max(F.struct("rank", "id")).over(Window.partitionBy("key", "band"))["id"]
+    met = checkpoint(met.select("key", "id", "n", "place", "rank", central.alias("hub")))
 
     # First each text against the hub that it shares most with, then all pairs that are still apart.
     best = met.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("shared")).groupBy("id").agg(
         F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
     near = checkpoint(_settle(best, docs, percent))
     group = connected_components(near, "id", "hub")
-    apart = met.join(group, "id", "left").select("key", "id", "n", F.coalesce("component_id", "id").alias("group"))
-    apart = apart.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high")).where(
-        "low < high").select("key", "id", "n", "group")
-    other = apart.select("key", F.col("id").alias("hub"), F.col("n").alias("m"), F.col("group").alias("g"))
-    close = (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (F.col("id") > F.col("hub"))
-    pairs = checkpoint(apart.join(other, "key").where((F.col("group") != F.col("g")) & close).select("id", "hub").distinct())
+    apart = met.join(group, "id", "left").select("key", "id", "n", "place", "rank", F.coalesce("component_id", "id").alias("group"))
+    pairs = checkpoint(_pairs_apart(apart, percent))
     links = near.union(_settle(pairs, docs, percent)).union(copies.where("id <> first").select("id", "first"))
     component = connected_components(links, "id", "hub")
     return sets.join(component, "id", "left").select(
