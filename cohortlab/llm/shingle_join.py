@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
+from cohortlab.operators.indexing import lookup_join
 from cohortlab.session import checkpoint
 
 _U = np.uint64
@@ -187,7 +188,8 @@ def _settle(pairs: DataFrame, docs: DataFrame, percent: int, tile: int = 500) ->
     part = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     spokes = pairs.join(tiles, "hub").select("id", "hub", part.alias("tile"), F.lit(1).alias("spoke"))
     hubs = tiles.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), F.lit(0))
-    placed = docs.join(spokes.union(hubs), "id").select("hub", "tile", "spoke", "id", "text")
+    # Few texts take part; unless they are very many, the others are left out before any text is moved.
+    placed = lookup_join(docs, checkpoint(spokes.union(hubs)), "id").select("hub", "tile", "spoke", "id", "text")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hub, own = None, np.array([], dtype=np.uint64)
