@@ -1,14 +1,16 @@
-"""Find licence notices in texts by their word bigrams.
+"""Find licence texts and notices in documents by their word bigrams.
 
-Lines, and whole texts that are no longer than a licence, are normalised to
-lower-case words.  A passage matches a template when the Dice coefficient of
-their sets of word bigrams is high enough; sizes that rule this out are dropped
-before any bigram is looked up.
+A document is read as one run of words, so line ends and comment signs don't
+matter.  A passage, any stretch of these words, matches a template when the Dice
+coefficient of their sets of word bigrams is high enough.  Documents that hold
+too few of a template's bigrams are dropped before any passage is looked at.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Names and wording of common licence texts and notices.
@@ -47,8 +49,60 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: str) -> Column:
+    """The bigrams in order; ``words`` names a column, as an expression would be worked out again for every word."""
     later = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.transform(later, lambda w, i: F.concat_ws(" ", F.get(words, i), w)))
+    return F.transform(later, lambda w, i: F.concat_ws(" ", F.get(words, i), w))
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _passages(hits: Column, size: Column, threshold: float) -> Column:
+    """Best score and number of the separate passages that reach ``threshold``.
+
+    ``hits`` are the places ``at`` of a template's bigrams in order, each with the
+    place ``before`` where the same bigram stood last.  A passage reaches the
+    threshold t if (2 - t) x its distinct template bigrams - t x its other bigrams
+    is at least t x ``size``; so the best one starts anew wherever that sum has
+    fallen to zero.  Once found, it grows while its score rises, and ``later``
+    looks for the next passage behind it.
+    """
+    def run(start: Column, distinct: Column, hits: Column) -> Column:
+        return F.struct(start.cast("int").alias("start"), distinct.cast("int").alias("distinct"), hits.cast("int").alias("hits"))
+
+    none = run(F.lit(0), F.lit(0), F.lit(0))
+
+    def grown(r: Column, hit: Column, found: Column) -> Column:
+        worth = (2 - threshold) * r["distinct"] - threshold * (hit["at"] - r["start"] - r["hits"])
+        return F.when((r["distinct"] == 0) | ~found & (worth <= 0), run(hit["at"], F.lit(1), F.lit(1))).otherwise(
+            run(r["start"], r["distinct"] + (hit["before"] < r["start"]).cast("int"), r["hits"] + 1))
+
+    def score(r: Column, hit: Column) -> Column:
+        return 2 * r["distinct"] / (r["distinct"] + hit["at"] - r["start"] + 1 - r["hits"] + size)
+
+    def state(now: Column, later: Column, best: Column, top: Column, n: Column) -> Column:
+        return F.struct(now.alias("now"), later.alias("later"), best.alias("best"), top.alias("top"), n.alias("n"))
+
+    def step(s: Column, hit: Column) -> Column:
+        found = s["best"] >= threshold
+
+        def choose(runs: Column) -> Column:
+            now, later = runs["now"], runs["later"]
+            return F.when(~found | (score(now, hit) > s["best"]), state(now, none, score(now, hit), s["top"], s["n"])).when(
+                score(later, hit) >= threshold,
+                state(later, none, score(later, hit), F.greatest(s["top"], s["best"]), s["n"] + 1)).otherwise(
+                state(now, later, s["best"], s["top"], s["n"]))
+
+        return _let(F.struct(grown(s["now"], hit, found).alias("now"), grown(s["later"], hit, F.lit(False)).alias("later")), choose)
+
+    def finish(s: Column) -> Column:
+        found = s["best"] >= threshold
+        return F.struct(F.when(found, F.greatest(s["top"], s["best"])).otherwise(s["top"]).alias("score"),
+                        (s["n"] + found.cast("int")).alias("n"))
+
+    return F.aggregate(hits, state(none, none, F.lit(0.0), F.lit(0.0), F.lit(0)), step, finish)
 
 
 def scan_licences(docs: DataFrame, templates: dict[str, str] | None = None, threshold: float = 0.8,
@@ -56,34 +110,35 @@ def scan_licences(docs: DataFrame, templates: dict[str, str] | None = None, thre
     """Licences found in each document: ``doc_id, licence, score, n_passages``.
 
     ``score`` is the best Dice coefficient of a passage with the template, and
-    ``n_passages`` the number of passages that reach ``threshold``.  Documents
-    without a match, null and blank texts have no row; other columns are ignored.
-    Rows that share an id count as one document.
+    ``n_passages`` the number of separate passages that reach ``threshold``.
+    Licences that share most of their wording can all be found in one passage; the
+    score tells which is closest.  Documents without a match, null and blank texts
+    have no row; other columns are ignored.  Rows that share an id count as one
+    document, and equal texts among them count once.
     """
     templates = TEMPLATES if templates is None else templates
     if len(templates) > MAX_TEMPLATES:
         raise ValueError(f"at most {MAX_TEMPLATES} templates can be compared at once")
     spark = docs.sparkSession
     wording = F.create_map(*[F.lit(x) for pair in (templates or {"": ""}).items() for x in pair])
-    known = spark.range(1).select(F.explode(wording).alias("licence", "t")).select("licence", _words(F.col("t")).alias("w")).select(
-        "licence", _bigrams("w").alias("b")).select("licence", F.size("b").alias("m"), F.explode_outer("b").alias("bigram"))
-    # Sets of sizes n and m share at most min(n, m) bigrams, which bounds how far the sizes may differ.
-    ratio = (2 - threshold) / threshold
-    longest = max((len(t.split()) for t in templates.values()), default=0) * 2 * ratio
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
-    lines = F.split("text", r"[\n\r]+")
-    # A short text of several lines is a passage of its own; the length bound is generous, sizes are checked below.
-    whole = F.when((F.size(lines) > 1) & (F.length("text") <= int(longest * 12)), F.array("text")).otherwise(
-        F.array().cast("array<string>"))
-    passages = rows.select("doc_id", F.posexplode(F.concat(lines, whole)).alias("at", "passage")).where(
-        F.length("passage") <= int(longest * 12)).select("doc_id", "at", _words(F.col("passage")).alias("w")).select(
-        "doc_id", "at", F.when(F.size("w") <= int(longest), _bigrams("w")).alias("b")).select(
-        "doc_id", "at", "b", F.coalesce(F.size("b"), F.lit(0)).alias("n"))
-    # A plain explode(), or a nullable n, would add a filter below the making of the bigrams that makes them again for
-    # every word.
-    shared = passages.select("doc_id", "at", "n", F.explode_outer("b").alias("bigram")).join(
-        F.broadcast(known), "bigram").where((F.col("n") <= F.col("m") * ratio) & (F.col("m") <= F.col("n") * ratio))
-    matches = shared.groupBy("doc_id", "at", "licence", "n", "m").agg(F.count("*").alias("common")).select(
-        "doc_id", "licence", (2 * F.col("common") / (F.col("n") + F.col("m"))).alias("score")).where(F.col("score") >= threshold)
-    return matches.groupBy("doc_id", "licence").agg(F.max("score").alias("score"), F.count("*").alias("n_passages"))
+    known = spark.range(1).select(F.explode(wording).alias("licence", "t")).select(
+        "licence", _words(F.col("t")).alias("w")).select(
+        "licence", F.array_distinct(_bigrams("w")).alias("b")).select(
+        "licence", F.size("b").alias("m"), F.posexplode_outer("b").alias("part", "bigram"))
+
+    # A plain posexplode() would add a filter below the making of the bigrams that makes them again.
+    places = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("body"), _words(F.col("text")).alias("w")).select(
+        "doc_id", "body", F.posexplode_outer(_bigrams("w")).alias("at", "bigram"))
+    group = ["doc_id", "body", "licence", "m"]
+    held = places.join(F.broadcast(known), "bigram").groupBy(*group).agg(F.collect_list(F.struct("at", "part")).alias("hits"))
+    # A passage that reaches the threshold shares at least this many distinct bigrams with the template.
+    enough = F.size(F.array_distinct("hits.part")) * (2 - threshold) >= F.col("m") * threshold - 1e-9
+    before = F.lag("at", 1, -1).over(Window.partitionBy(*group, "part").orderBy("at"))
+    ordered = held.where(enough).select(*group, F.explode(F.array_distinct("hits")).alias("hit")).select(
+        *group, "hit.at", "hit.part").select(*group, F.struct("at", before.alias("before")).alias("hit")).groupBy(*group).agg(
+        F.sort_array(F.collect_list("hit")).alias("hits"))
+    found = ordered.select("doc_id", "licence", _passages(F.col("hits"), F.col("m"), threshold).alias("p"))
+    # Filtered last: below the sums, the filter would look for all passages a second time.
+    return found.groupBy("doc_id", "licence").agg(F.max("p.score").alias("score"), F.sum("p.n").alias("n_passages")).where(
+        "n_passages > 0")

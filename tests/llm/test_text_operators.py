@@ -3,13 +3,14 @@
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.llm import queries
 from cohortlab.llm.language_parsing import identify_languages, train_languages
-from cohortlab.llm.licence_scan import scan_licences
+from cohortlab.llm.licence_scan import TEMPLATES, scan_licences
 from cohortlab.llm.piece_tokens import token_ids
 from cohortlab.llm.quality_outliers import reject_outliers
 from cohortlab.llm.shingle_join import link_texts, overlap_bound, shingle_sets
@@ -105,6 +106,23 @@ def test_licence_notices(spark):
     assert found == {(0, "MIT notice", 1.0), (1, "All rights reserved", 1.0)}
 
 
+def wrapped_comment(text):
+    return "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), 60))
+
+
+#: Made up for the tests.
+CODE = "\n".join(f"int value_{i} = compute(the_{i}, of_{i});" for i in range(2000))
+
+
+def test_licences_wrapped_over_lines_of_longer_documents(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "Apache-2.0 header", "GPL-3.0 header"]
+    texts = [f"/* Copyright Ann\n{wrapped_comment(TEMPLATES[n])}\n */\n{CODE}" for n in names]
+    texts += ["\n".join(f"Part {i}\n{wrapped_comment(TEMPLATES['MIT'])}" for i in range(3)), f"{CODE} of the software and the license, of the software"]
+    found = {(r.doc_id, r.licence): (r.score, r.n_passages) for r in scan_licences(documents(spark, texts)).collect()}
+    assert all(found[i, n][0] > 0.97 and found[i, n][1] == 1 for i, n in enumerate(names))
+    assert found[len(names), "MIT"][1] == 3 and not any(i == len(names) + 1 for i, _ in found)
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (i % 50 + 1), "a" if i % 3 else "b") for i in range(900)] + [(900 + i, t, None) for i, t in enumerate(ODD)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
