@@ -9,33 +9,54 @@ too few of a template's bigrams are dropped before any passage is looked at.
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Names and wording of common licence texts and notices.
-TEMPLATES = {
+#: Names and wording of common licences: the published texts, then the notices and parts that stand for them.
+TEMPLATES = {path.stem: path.read_text(encoding="utf-8") for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))} | {
     "MIT notice": "Released under the MIT License.",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    "MIT grant": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
         following conditions: The above copyright notice and this permission notice shall be included in all copies
         or substantial portions of the Software.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    "ISC grant": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
+    "BSD-2-Clause conditions": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met: 1. Redistributions of source code must retain the above
         copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
         reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
         and/or other materials provided with the distribution.""",
+    "BSD notice": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+    "Apache-2.0 header opening": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
+    "Apache-2.0 header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
+        distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
+        either express or implied. See the License for the specific language governing permissions and limitations under
+        the License.""",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": """This program is free software: you can redistribute it and/or modify it under the terms of the
+    "GPL-3.0 header opening": """This program is free software: you can redistribute it and/or modify it under the terms of the
         GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or
         (at your option) any later version.""",
+    "GPL-3.0 header": """This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
+        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+        GNU General Public License for more details. You should have received a copy of the GNU General Public License
+        along with this program. If not, see <https://www.gnu.org/licenses/>.""",
+    "GPL-2.0 header": """This program is free software; you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or
+        (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
+        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+        GNU General Public License for more details. You should have received a copy of the GNU General Public License
+        along with this program; if not, write to the Free Software
+        Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.""",
     "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
     "All rights reserved": "All rights reserved.",

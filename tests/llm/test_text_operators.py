@@ -123,6 +123,14 @@ def test_licences_wrapped_over_lines_of_longer_documents(spark):
     assert found[len(names), "MIT"][1] == 3 and not any(i == len(names) + 1 for i, _ in found)
 
 
+def test_published_licence_texts(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "CC-BY-4.0"]
+    ends = {"MIT": "dealings in the software", "ISC": "performance of this software", "BSD-2-Clause": "possibility of such damage"}
+    assert all(" ".join(TEMPLATES[n].lower().split()).rstrip(".").endswith(end) for n, end in ends.items())
+    found = {(r.doc_id, r.licence): r.score for r in scan_licences(documents(spark, [wrapped_comment(TEMPLATES[n]) for n in names])).collect()}
+    assert all(found[i, n] > 0.99 for i, n in enumerate(names))
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (i % 50 + 1), "a" if i % 3 else "b") for i in range(900)] + [(900 + i, t, None) for i, t in enumerate(ODD)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
