@@ -3,15 +3,18 @@
 Pages are cut into blocks of text.  For each host the token streams of its
 pages are concatenated and their suffixes sorted; runs of tokens that occur on
 several pages cover the menus, notices and footers that the host puts
-everywhere.  A block outside the article that is mostly covered goes, unique runs
-stay.  Blocks that the markup itself declares as navigation, advert or the like go
-as well, and an article keeps its text even where pages quote each other.
+everywhere.  A block that is mostly covered goes, unique runs stay.  Elements for
+navigation, footers and the like always go.  Names of classes are weaker evidence:
+what they mark goes beside an article, elsewhere only if it repeats.  An article
+loses a block that nearly all pages of the host repeat, but not what some pages
+quote, and it stays whole if most of it repeats, as then the pages are copies.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +29,21 @@ RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe",
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup "
                    "time tt u var wbr img br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and names of classes, ids and roles that hold no article text.
+#: Elements that hold no article text, and names of classes, ids and roles that often hold none.
 APART = frozenset("head nav footer aside form button select dialog menu".split())
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"""
                    r"""complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|menu|modal|nav|navbar|navigation|"""
                    r"""newsletter|notices?|popup|promo\w*|related|search|share|sidebar|social|sponsor\w*|subscribe|"""
                    r"""widget)(?![a-z])""", re.I)
 ARTICLE, DECLARED, OPEN = "a", "d", "o"
+#: Marked by a name only, outside and inside of an article.
+NAMED, INSIDE = "n", "i"
+#: Share of the host's pages, and number of pages at least, that must repeat a block of an article for it to go.
+ARTICLE_SHARE, ARTICLE_PAGES = 0.8, 5
 
 
 def page_blocks(page: str | None) -> list[tuple[str, str]]:
-    """The text blocks of a page in order, each with where it stands: in an article, declared apart, or open."""
+    """The text blocks of a page in order, each with where it stands."""
     page = page or ""
     stack: list[tuple[str, str]] = []
     blocks: list[tuple[str, str]] = []
@@ -72,17 +79,24 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 stack.pop()
             outer = stack[-1][1] if stack else OPEN
-            apart = name in APART or name == "header" and outer != ARTICLE or NAMES.search(tag[3])
-            stack.append((name, DECLARED if outer == DECLARED or apart and name not in ("html", "body") else
-                          ARTICLE if name in ("article", "main") else outer))
+            within = outer in (ARTICLE, INSIDE)
+            if outer == DECLARED or name in APART or name == "header" and not within:
+                inner = DECLARED
+            elif name in ("article", "main"):
+                inner = NAMED if outer == NAMED else ARTICLE
+            elif name not in ("html", "body") and NAMES.search(tag[3]):
+                inner = INSIDE if within else NAMED
+            else:
+                inner = outer
+            stack.append((name, inner))
         place = stack[-1][1] if stack else OPEN
     parts.append(page[at:])
     end_block()
     return blocks
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray, run: int) -> np.ndarray:
-    """Which tokens lie in a run of at least ``run`` that occurs on several pages.
+def run_pages(tokens: np.ndarray, page: np.ndarray, run: int) -> np.ndarray:
+    """On how many pages the ``run`` tokens from each place on occur.
 
     ``tokens`` are the concatenated streams, each ended by a token of its own.
     Suffixes are sorted by prefix doubling up to ``run`` tokens, a power of two.
@@ -93,14 +107,20 @@ def repeated_tokens(tokens: np.ndarray, page: np.ndarray, run: int) -> np.ndarra
         rank = np.unique(rank * (int(rank.max()) + 1) + following, return_inverse=True)[1].astype(np.int64)
         step *= 2
     suffixes = np.lexsort((page, rank))
-    begin = np.flatnonzero(np.diff(rank[suffixes], prepend=-1))
-    last = np.append(begin[1:], len(suffixes)) - 1
-    several = page[suffixes[begin]] != page[suffixes[last]]
-    starts = suffixes[np.repeat(several, last - begin + 1)]
-    edges = np.zeros(len(tokens) + run + 1, dtype=np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + run, -1)
-    return np.cumsum(edges)[: len(tokens)] > 0
+    new_rank = np.diff(rank[suffixes], prepend=-1) != 0
+    begin = np.flatnonzero(new_rank)
+    pages = np.add.reduceat((new_rank | (np.diff(page[suffixes], prepend=-1) != 0)).astype(np.int64), begin)
+    out = np.empty(len(tokens), dtype=np.int64)
+    out[suffixes] = np.repeat(pages, np.diff(begin, append=len(suffixes)))
+    return out
+
+
+def covered_before(starts: np.ndarray, run: int) -> np.ndarray:
+    """How many tokens before each place lie in a run that begins where ``starts`` is true."""
+    edges = np.zeros(len(starts) + run + 1, dtype=np.int64)
+    edges[: len(starts)] += starts
+    edges[run : run + len(starts)] -= starts
+    return np.concatenate([[0], np.cumsum(np.cumsum(edges)[: len(starts)] > 0)])
 
 
 def main_texts(pages: pd.DataFrame, run: int, covered: float) -> list[str]:
@@ -111,15 +131,24 @@ def main_texts(pages: pd.DataFrame, run: int, covered: float) -> list[str]:
     ends = np.cumsum([sum(map(len, page)) + 1 for page in words])
     page = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
     codes: dict = {}
-    repeats = repeated_tokens(np.array([codes.setdefault(w, len(codes)) for w in stream]), page, run)
-    total = np.concatenate([[0], np.cumsum(repeats)])
+    found_on = run_pages(np.array([codes.setdefault(w, len(codes)) for w in stream]), page, run)
+    twice = covered_before(found_on >= 2, run)
+    often = covered_before(found_on >= max(ARTICLE_PAGES, ARTICLE_SHARE * len(words)), run)
+    # Blocks marked by a name are often too short for a run, so they also repeat as a whole.
+    marked = Counter(b for texts, places in zip(blocks, pages["places"])
+                     for b in {t for t, place in zip(texts, places) if place in (NAMED, INSIDE)})
     out = []
     for texts, page_words, places, at in zip(blocks, words, pages["places"], np.concatenate([[0], ends[:-1]])):
+        bounds = at + np.cumsum([0, *map(len, page_words)])
+        article = [k for k, place in enumerate(places) if place == ARTICLE]
+        repeated = sum(often[bounds[k + 1]] - often[bounds[k]] for k in article)
+        copy = repeated >= covered * sum(len(page_words[k]) for k in article)
         kept = []
-        for text, block, place in zip(texts, page_words, places):
-            share = (total[at + len(block)] - total[at]) / len(block)
-            at += len(block)
-            if place == ARTICLE or place == OPEN and share < covered:
+        for k, (text, place) in enumerate(zip(texts, places)):
+            total = often if place == ARTICLE else twice
+            unique = total[bounds[k + 1]] - total[bounds[k]] < covered * len(page_words[k])
+            if place == ARTICLE and (copy or unique) or place == OPEN and unique or (
+                    place == INSIDE or place == NAMED and not article) and unique and marked[text] < 2:
                 kept.append(text)
         out.append("\n".join(kept))
     return out

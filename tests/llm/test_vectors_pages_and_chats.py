@@ -50,6 +50,16 @@ def test_article_is_kept_and_repeated_blocks_go(spark):
     assert got[20] == got[21] == ""
 
 
+def test_repetition_decides_inside_articles_and_for_class_names(spark):
+    notice = "<p>Sign up today to get all of our best stories by post every week.</p>"
+    own = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(6)]
+    pages = [(i, "http://a.example/", f"<main class='has-sidebar'><p>{own[i]}</p>{notice}</main>") for i in range(6)]
+    pages += [(10 + i, "http://b.example/", f"<article class='comments-open'><p>{own[0]}</p></article>") for i in range(4)]
+    pages += [(20 + i, "http://c.example/", f"<div class='search'><p>{own[i]}</p></div><div class='ad'>Buy now</div>") for i in range(2)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: own[i] for i in range(6)} | {10 + i: own[0] for i in range(4)} | {20 + i: own[i] for i in range(2)}
+
+
 def test_archive_round_trip(spark, scratch_dir):
     pages = [(1, "http://a/ b", "same"), (5, None, "same"), (3, "http://c", "other é"), (4, "http://d", None), (6, "http://e", "")]
     packages = write_packages(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/p", package_bytes=300)
