@@ -123,8 +123,33 @@ def covered_before(starts: np.ndarray, run: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.cumsum(edges)[: len(starts)] > 0)])
 
 
-def main_texts(pages: pd.DataFrame, run: int, covered: float) -> list[str]:
-    """Main text of each page of one host; ``pages`` has ``texts`` (blocks by line) and ``places``."""
+def run_keys(words: list[str], run: int) -> np.ndarray:
+    """A hash of the ``run`` words from each place on, as far as the page has so many."""
+    if len(words) < run:
+        return np.zeros(0, dtype=np.int64)
+    hashes, n = pd.util.hash_array(np.array(words, dtype=object)), len(words) - run + 1
+    keys = np.zeros(n, dtype=np.uint64)
+    for k in range(run):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
+    return keys.view(np.int64)
+
+
+def open_runs(text: str, places: str, run: int) -> np.ndarray:
+    """The distinct runs of a page that touch a block whose repetition on a second page decides."""
+    words = [b.split() for b in text.split("\n")] if text else []
+    decides = np.repeat([place in (OPEN, NAMED, INSIDE) for place in places], [len(b) for b in words])
+    if not decides.any():
+        return np.zeros(0, dtype=np.int64)
+    keys = run_keys([w for b in words for w in b], run)
+    before = np.concatenate([[0], np.cumsum(decides)])
+    return np.unique(keys[before[run:] > before[: len(keys)]]) if len(keys) else keys
+
+
+def main_texts(pages: pd.DataFrame, run: int, covered: float, elsewhere: np.ndarray | None = None) -> list[str]:
+    """Main text of each page of one host; ``pages`` has ``texts`` (blocks by line) and ``places``.
+
+    ``elsewhere`` has the keys of runs that further pages of the host repeat.
+    """
     blocks = [t.split("\n") if t else [] for t in pages["texts"]]
     words = [[b.split() for b in page] for page in blocks]
     stream = [w for i, page in enumerate(words) for w in [*(w for b in page for w in b), ("end", i)]]
@@ -132,7 +157,12 @@ def main_texts(pages: pd.DataFrame, run: int, covered: float) -> list[str]:
     page = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
     codes: dict = {}
     found_on = run_pages(np.array([codes.setdefault(w, len(codes)) for w in stream]), page, run)
-    twice = covered_before(found_on >= 2, run)
+    repeats = found_on >= 2
+    if elsewhere is not None and len(elsewhere):
+        for own, at in zip(words, np.concatenate([[0], ends[:-1]])):
+            keys = run_keys([w for b in own for w in b], run)
+            repeats[at : at + len(keys)] |= np.isin(keys, elsewhere)
+    twice = covered_before(repeats, run)
     often = covered_before(found_on >= max(ARTICLE_PAGES, ARTICLE_SHARE * len(words)), run)
     # Blocks marked by a name are often too short for a run, so they also repeat as a whole.
     marked = Counter(b for texts, places in zip(blocks, pages["places"])
@@ -160,7 +190,8 @@ def extract_main_text(pages: DataFrame, run: int = 8, covered: float = 0.5, shar
 
     A null or empty page has an empty text.  Pages without a host count as one
     host.  A host with more than ``shard_pages`` pages is dealt by page id into
-    shards of about that size; what it repeats everywhere repeats in each.
+    shards of about that size; runs that repeat across its shards are counted over
+    the whole host and sent to the shards that hold them.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), host.alias("host"),
@@ -176,11 +207,24 @@ def extract_main_text(pages: DataFrame, run: int = 8, covered: float = 0.5, shar
             yield batch.drop(columns="html").assign(texts=["\n".join(t for t, _ in b) for b in blocks],
                                                     places=["".join(p for _, p in b) for b in blocks])
 
-    def extract(shard: pd.DataFrame) -> pd.DataFrame:
-        return shard[["page_id", "url"]].assign(text=main_texts(shard, run, covered))
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [open_runs(t, p, run) for t, p in zip(batch["texts"], batch["places"])]
+            sizes = [len(f) for f in found]
+            yield pd.DataFrame({"host": np.repeat(batch["host"].to_numpy(), sizes), "shard": np.repeat(batch["shard"].to_numpy(), sizes),
+                                "key": np.concatenate([np.zeros(0, dtype=np.int64), *found])})
+
+    def extract(shard: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
+        return shard[["page_id", "url"]].assign(text=main_texts(shard, run, covered, repeated["key"].to_numpy()))
 
-    cut_rows = rows.mapInPandas(cut, "page_id long, url string, host string, texts string, places string")
     shard = F.pmod(F.xxhash64("page_id"), F.coalesce("shards", F.lit(1))).alias("shard")
-    # The explicit repartition keeps the shards of a large host apart where the join has gathered it.
-    return cut_rows.join(sizes, "host", "left").select("*", shard).drop("shards").repartition("host", "shard").groupBy(
-        "host", "shard").applyInPandas(extract, "page_id long, url string, text string")
+    # Written out, the blocks are cut only once for both uses.
+    folder = output_dir(spark, "page-blocks")
+    rows.mapInPandas(cut, "page_id long, url string, host string, texts string, places string").join(
+        F.broadcast(sizes), "host", "left").select("*", shard).write.parquet(folder)
+    blocks = spark.read.parquet(folder)
+    repeated = blocks.where("shards > 1").select("host", "shard", "texts", "places").mapInPandas(
+        runs, "host string, shard long, key long").groupBy("host", "key").agg(F.collect_set("shard").alias("shards")).where(
+        F.size("shards") > 1).select("host", F.explode("shards").alias("shard"), "key")
+    return blocks.drop("shards").groupBy("host", "shard").cogroup(repeated.groupBy("host", "shard")).applyInPandas(
+        extract, "page_id long, url string, text string")

@@ -60,6 +60,13 @@ def test_repetition_decides_inside_articles_and_for_class_names(spark):
     assert got == {i: own[i] for i in range(6)} | {10 + i: own[0] for i in range(4)} | {20 + i: own[i] for i in range(2)}
 
 
+def test_repeats_are_found_across_the_shards_of_a_host(spark):
+    notice = "<div>We use small files on your device to remember what you like best today.</div>"
+    pages = [(i, "http://a.example/", f"{notice if i % 20 == 0 else ''}<div>{' '.join(f'w{i}x{k}' for k in range(20))}</div>") for i in range(60)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), shard_pages=2).collect()
+    assert {r.page_id: r.text for r in got} == {i: " ".join(f"w{i}x{k}" for k in range(20)) for i in range(60)}
+
+
 def test_archive_round_trip(spark, scratch_dir):
     pages = [(1, "http://a/ b", "same"), (5, None, "same"), (3, "http://c", "other é"), (4, "http://d", None), (6, "http://e", "")]
     packages = write_packages(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/p", package_bytes=300)
