@@ -12,6 +12,7 @@ from cohortlab.llm.licence_scan import scan_licences
 from cohortlab.llm.page_text import extract_main_text
 from cohortlab.llm.piece_tokens import token_digests
 from cohortlab.llm.quality_outliers import reject_outliers
+from cohortlab.llm.repeated_passages import remove_repeated_passages
 from cohortlab.llm.shingle_join import link_texts
 from cohortlab.llm.source_mixing import mix_sources
 from cohortlab.llm.vector_links import link_vectors
@@ -67,6 +68,12 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_texts(read_table(spark, tables_dir, "documents"))
 
 
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document in passages of 50 words that an earlier document holds, and a digest of the other words."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices found in the documents."""
     return scan_licences(read_table(spark, tables_dir, "documents"))
