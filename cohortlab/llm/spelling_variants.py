@@ -5,8 +5,9 @@ hold are split further: a dictionary keeps the frequent ones, and a word starts
 at each of its letters the longest gram of the dictionary.  A gram depends only
 on the letters read to choose it, so for each word the number of grams that one
 edit can change is known exactly.  Two words one edit apart share all their
-other grams; it is enough to look into the lists of so many of the rarest ones
-that one of them must be shared.  Every candidate is then verified.
+other grams, at the same place or moved by one; it is enough to look into the
+lists of so many of the rarest ones that one of them must be shared.  Every
+candidate is then verified.
 """
 
 from __future__ import annotations
@@ -78,9 +79,9 @@ def gram_dictionary(words: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
     return kept["gram"].to_numpy(dtype=np.int64), kept["n"].to_numpy(dtype=np.int64)
 
 
-def index_keys(words: list[str], longest_word: np.ndarray, known: np.ndarray, frequency: np.ndarray,
-               min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys to look up for each word, as positions in ``words`` and keys.
+def index_grams(words: list[str], longest_word: np.ndarray, known: np.ndarray, frequency: np.ndarray,
+               min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grams to look up for each word: the word's number, the packed gram, and the letter where it starts.
 
     ``longest_word`` is the length of the longer word of the pairs sought, which
     bounds the first gram: it has to leave the last two letters unread, so that
@@ -109,14 +110,12 @@ def index_keys(words: list[str], longest_word: np.ndarray, known: np.ndarray, fr
     affected = np.maximum.reduceat(np.cumsum(change), at.first + np.arange(len(words)))
 
     order = np.lexsort((chosen[starts], frequent[starts], word))
-    word, gram = word[order], chosen[starts][order]
-    rank = np.arange(len(word)) - np.searchsorted(word, word)
-    same = np.concatenate([[False], (gram[1:] == gram[:-1]) & (word[1:] == word[:-1])])
-    fresh = np.maximum.accumulate(np.where(same, 0, np.arange(len(word))))
-    repeat = np.arange(len(word)) - fresh
+    word, gram, place = word[order], chosen[starts][order], at.place[starts][order]
+    # All places of a gram are looked up if one of them is.
+    fresh = np.concatenate([[True], (gram[1:] != gram[:-1]) | (word[1:] != word[:-1])])
+    rank = np.maximum.accumulate(np.where(fresh, np.arange(len(word)), 0)) - np.searchsorted(word, word)
     needed = rank <= affected[word]
-    key = (gram[needed] << 6 | np.minimum(repeat[needed], 63)) * 64 + longest_word[word[needed]] % 64
-    return word[needed], key * np.int64(-7046029254386353131)
+    return word[needed], gram[needed], place[needed]
 
 
 def near_words(words: DataFrame, min_length: int, dictionary_size: int) -> DataFrame:
@@ -126,19 +125,22 @@ def near_words(words: DataFrame, min_length: int, dictionary_size: int) -> DataF
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             size = batch["word"].str.len().to_numpy()
-            for longer in (0, 1):
-                at, key = index_keys(batch["word"].tolist(), size + longer, *known.value, min_length)
-                yield pd.DataFrame({"key": key, "word": batch["word"].to_numpy()[at], "n": batch["n"].to_numpy()[at],
-                                    "longer": longer == 0})
+            for added in (0, 1):
+                at, gram, place = index_grams(batch["word"].tolist(), size + added, *known.value, min_length)
+                # An added letter moves the grams behind it by one place.
+                for moved in range(added + 1):
+                    key = ((gram << 6 | (place + moved) % 64) << 6 | (size[at] + added) % 64) * np.int64(-7046029254386353131)
+                    yield pd.DataFrame({"key": key, "word": batch["word"].to_numpy()[at], "n": batch["n"].to_numpy()[at],
+                                        "longer": added == 0})
 
     lists = words.select("word", "n").mapInPandas(look_up, "key long, word string, n long, longer boolean")
     a, b = lists.alias("a"), lists.alias("b")
     # Words of equal length meet where both are the longer one, others where one of them is.
     meets = (F.col("a.key") == F.col("b.key")) & F.col("a.longer") & (~F.col("b.longer") | (F.col("a.word") < F.col("b.word")))
     pairs = a.join(b, meets & (F.levenshtein("a.word", "b.word", 1) == 1)).select(
-        F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
-    pairs = pairs.distinct()
-    return pairs.union(pairs.select("near", "near_n", "word", "n"))
+        F.struct("a.word", "a.n").alias("one"), F.struct("b.word", "b.n").alias("other")).distinct()
+    both = F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))
+    return pairs.select(F.inline(both)).select("one.word", "one.n", F.col("other.word").alias("near"), F.col("other.n").alias("near_n"))
 
 
 def group_variants(words: DataFrame, word: str = "word", min_length: int = 5, min_count: int = 3, ratio: int = 2,
