@@ -17,20 +17,39 @@ from pyspark.sql import types as T
 from cohortlab.functions.scalar import svmlight_line
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Headerless typed text without quoting; a field that does not parse becomes null."""
-    return (spark.read.schema(schema).option("sep", sep).option("quote", "").option("header", "false")
-            .option("mode", "PERMISSIVE").csv(path))
+#: Quoted text that keeps every field as it is: quotes are doubled, outer white space stays.
+QUOTED = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def load_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Header CSV read as strings, malformed rows dropped, registered as a temp view.
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", quoted: bool = False,
+                   malformed: str | None = None) -> DataFrame:
+    """Headerless typed text; a field that does not parse becomes null.
 
-    The view name defaults to the file stem.  Column pruning in the CSV parser
-    is switched off by the session defaults so the dropped rows do not depend
-    on which columns a query reads.
+    Quotes have no meaning unless ``quoted`` is set.  A column named by
+    ``malformed`` holds the whole line where a field does not parse or the number
+    of fields is wrong, else null.
     """
-    df = spark.read.option("header", "true").option("mode", "DROPMALFORMED").csv(path)
+    reader = spark.read.option("sep", sep).option("header", "false").option("mode", "PERMISSIVE").option("columnPruning", "false")
+    reader = reader.options(**QUOTED) if quoted else reader.option("quote", "")
+    if malformed:
+        schema = T.StructType([*schema.fields, T.StructField(malformed, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", malformed)
+    return reader.schema(schema).csv(path)
+
+
+def load_csv_table(spark: SparkSession, path: str, name: str | None = None, malformed: str | None = None) -> DataFrame:
+    """Header CSV read as strings and registered as a temp view, whose name defaults to the file stem.
+
+    Rows with too few or too many fields are dropped, or kept with their line in
+    the column named by ``malformed``.  The parser reads all columns whatever a
+    query asks for, so that these rows are always the same.
+    """
+    reader = spark.read.option("header", "true").option("columnPruning", "false").options(**QUOTED)
+    if malformed:
+        header = reader.csv(path).schema
+        reader = reader.schema(T.StructType([*header.fields, T.StructField(malformed, T.StringType())])).option(
+            "columnNameOfCorruptRecord", malformed)
+    df = reader.option("mode", "PERMISSIVE" if malformed else "DROPMALFORMED").csv(path)
     df.createOrReplaceTempView(name or PurePath(path).stem)
     return df
 
@@ -57,6 +76,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.mode("overwrite").option("sep", sep).option("header", "false").csv(path)
 
 
+def write_quoted(df: DataFrame, path: str, header: bool = False) -> None:
+    """Comma text that ``read_delimited`` (quoted) and ``load_csv_table`` read back unchanged, but for empty text, which becomes null."""
+    df.write.mode("overwrite").options(**QUOTED).option("header", str(header).lower()).csv(path)
+
+
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """One text line per row from a string column, replacing the folder."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
