@@ -60,6 +60,20 @@ def roc_auc(scored: DataFrame, score_col: str = "score", label_col: str = "label
         F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("n_neg"))
 
 
+def grouped_auc(scored: DataFrame, by: Sequence[str], score_col: str = "score", label_col: str = "label") -> DataFrame:
+    """``(*by, auc)``: the ROC area of each group; null when a class is absent.
+
+    All groups share one distributed running sum, so the scores of a group never
+    have to fit in one task.
+    """
+    is_one = F.col(label_col) == 1
+    counts = scored.groupBy(*by, F.col(score_col).alias("_score")).agg(F.count_if(is_one).alias("pos"), F.count_if(~is_one).alias("neg"))
+    cum = running_totals(counts, [*by, F.desc("_score")], ["pos"])
+    before = F.min(F.col("pos_cum") - F.col("pos"))
+    pairs = F.sum(F.col("neg") * (F.col("pos_cum") - F.col("pos") / 2)) - before * F.sum("neg")
+    return cum.groupBy(*by).agg(F.try_divide(pairs, (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
+
+
 def cluster_contingency(df: DataFrame, cluster: str = "cluster", label: str = "label") -> DataFrame:
     """Rows per (cluster, class)."""
     return df.groupBy(cluster, label).agg(F.count(F.lit(1)).alias("count"))
