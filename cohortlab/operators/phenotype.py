@@ -180,3 +180,21 @@ def match_controls(labels: DataFrame, patients: DataFrame) -> DataFrame:
         F.col("patient_id").alias(name), "sex", "birth_year", "nth")
     return side(1, "case_id").join(side(2, "control_id"), ["sex", "birth_year", "nth"]).select(
         "case_id", "control_id", "sex", "birth_year")
+
+
+def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """How often each code occurs in matched cases and controls.
+
+    Returns ``domain, code, both_hold, case_only, control_only, odds_ratio`` for every
+    code that a matched patient has a record of.  The odds ratio of paired data
+    is the number of pairs where only the case holds the code, divided by those
+    where only the control does; it is null when there are none of the latter.
+    """
+    person = lambda column, case: F.struct(F.col(column).alias("patient_id"), F.lit(case).alias("case"))
+    people = pairs.select(F.col("case_id").alias("pair"), F.inline(F.array(person("case_id", True), person("control_id", False))))
+    held = records.where("code is not null").select("patient_id", "domain", "code").distinct().join(people, "patient_id")
+    sides = held.groupBy("domain", "code", "pair").agg(F.bool_or("case").alias("case"), F.bool_or(~F.col("case")).alias("control"))
+    counts = sides.groupBy("domain", "code").agg(
+        F.count_if(F.col("case") & F.col("control")).alias("both_hold"), F.count_if(~F.col("control")).alias("case_only"),
+        F.count_if(~F.col("case")).alias("control_only"))
+    return counts.withColumn("odds_ratio", F.try_divide(F.col("case_only").cast("double"), F.col("control_only").cast("double")))

@@ -166,3 +166,18 @@ def phenotype_cohort_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_control_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cases, each with one control of the same sex and birth year."""
     return PH.match_controls(t2dm_phenotype(spark, tables_dir), read_table(spark, tables_dir, "patients"))
+
+
+def matched_case_control_study(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole study job: label patients, match cases to controls, and compare the codes that the two groups hold.
+
+    Labels, matched pairs and unmatched cases are also written.
+    """
+    out, records = out_dir or output_dir(spark, "case_control_study"), clinical_records(spark, tables_dir)
+    PH.phenotype(records).write.mode("overwrite").parquet(f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    PH.match_controls(labels, read_table(spark, tables_dir, "patients")).write.mode("overwrite").parquet(f"{out}/pairs")
+    pairs = spark.read.parquet(f"{out}/pairs")
+    cases = labels.where("label = 1").select("patient_id")
+    R.cohort_except(cases, pairs.select("case_id")).write.mode("overwrite").parquet(f"{out}/unmatched_cases")
+    return PH.compare_pairs(pairs, records)

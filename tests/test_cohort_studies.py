@@ -29,6 +29,23 @@ def test_matching_pairs_cases_and_controls_in_order(spark, sf0001):
     assert want and len(got) == len(want) and set(got) == want
 
 
+def test_study_counts_discordant_pairs(spark, sf0001, scratch_dir):
+    found = {(r.domain, r.code): tuple(r)[2:] for r in P.matched_case_control_study(spark, sf0001, scratch_dir).collect()}
+    held = defaultdict(set)
+    for r in P.load_clinical_records(spark, sf0001).select("patient_id", "domain", "code").distinct().collect():
+        held[r.patient_id].add((r.domain, r.code))
+    pairs = [(r.case_id, r.control_id) for r in spark.read.parquet(f"{scratch_dir}/pairs").collect()]
+    want = {}
+    for code in set().union(*(held[i] for pair in pairs for i in pair)):
+        sides = Counter((code in held[a], code in held[b]) for a, b in pairs)
+        case, control = sides[True, False], sides[False, True]
+        want[code] = (sides[True, True], case, control, case / control if control else None)
+    assert want and found == want
+    unmatched = {r[0] for r in spark.read.parquet(f"{scratch_dir}/unmatched_cases").collect()}
+    cases = {r.patient_id for r in spark.read.parquet(f"{scratch_dir}/labels").where("label = 1").collect()}
+    assert unmatched == cases - {a for a, _ in pairs}
+
+
 def test_saved_sequences_are_scored_one_by_one(spark, sf0001, scratch_dir):
     got = {r.subject_id: r for r in V.saved_sequence_scoring(spark, sf0001, scratch_dir).collect()}
     test = V.labelled_sequences(spark, sf0001).where("split = 'test'").collect()
