@@ -118,26 +118,34 @@ def index_grams(words: list[str], longest_word: np.ndarray, known: np.ndarray, f
     return word[needed], gram[needed], place[needed]
 
 
+def letter_sets(words: list[str]) -> np.ndarray:
+    """A bit for each kind of letter in each word."""
+    at = _Letters(words)
+    return np.bitwise_or.reduceat(np.int64(1) << at.letters[: len(at.word)] % 64, at.first)
+
+
 def near_words(words: DataFrame, min_length: int, dictionary_size: int) -> DataFrame:
     """``word, n, near, near_n``: all pairs of distinct words that one inserted, deleted or replaced letter parts, both ways."""
     known = words.sparkSession.sparkContext.broadcast(gram_dictionary(words, dictionary_size))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            size = batch["word"].str.len().to_numpy()
+            size, letters = batch["word"].str.len().to_numpy(), letter_sets(batch["word"].tolist())
             for added in (0, 1):
                 at, gram, place = index_grams(batch["word"].tolist(), size + added, *known.value, min_length)
                 # An added letter moves the grams behind it by one place.
                 for moved in range(added + 1):
                     key = ((gram << 6 | (place + moved) % 64) << 6 | (size[at] + added) % 64) * np.int64(-7046029254386353131)
                     yield pd.DataFrame({"key": key, "word": batch["word"].to_numpy()[at], "n": batch["n"].to_numpy()[at],
-                                        "longer": added == 0})
+                                        "letters": letters[at], "longer": added == 0})
 
-    lists = words.select("word", "n").mapInPandas(look_up, "key long, word string, n long, longer boolean")
+    lists = words.select("word", "n").mapInPandas(look_up, "key long, word string, n long, letters long, longer boolean")
     a, b = lists.alias("a"), lists.alias("b")
     # Words of equal length meet where both are the longer one, others where one of them is.
     meets = (F.col("a.key") == F.col("b.key")) & F.col("a.longer") & (~F.col("b.longer") | (F.col("a.word") < F.col("b.word")))
-    pairs = a.join(b, meets & (F.levenshtein("a.word", "b.word", 1) == 1)).select(
+    # One edit adds or removes two kinds of letters at most, which is cheaper to see than the distance.
+    changed = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters")))
+    pairs = a.join(b, meets & (changed <= 2) & (F.levenshtein("a.word", "b.word", 1) == 1)).select(
         F.struct("a.word", "a.n").alias("one"), F.struct("b.word", "b.n").alias("other")).distinct()
     both = F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))
     return pairs.select(F.inline(both)).select("one.word", "one.n", F.col("other.word").alias("near"), F.col("other.n").alias("near_n"))
