@@ -61,6 +61,8 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         if not tag[2]:
             continue
         closing, name = bool(tag[1]), tag[2].lower()
+        if not closing and name == "svg" and tag[3].endswith("/"):
+            continue
         if not closing and name in RAW:
             end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)

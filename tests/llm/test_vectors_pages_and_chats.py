@@ -103,3 +103,9 @@ def test_roles_and_texts_are_recovered(spark):
     for i in range(40):
         assert [tuple(t) for t in got[i].turns] == [("user", f"what is {i}?"), ("assistant", "it is a number\nand a nice one"), ("user", "thanks")]
     assert got[0].rendered.startswith("<|user|>\nwhat is 0?\n<|assistant|>\n") and got[99].turns == got[98].turns == []
+
+
+def test_text_after_a_closed_drawing_stays():
+    from cohortlab.llm.page_text import page_blocks
+    page = "<article><p>a b</p><svg viewBox='0 0 1 1'/><p>c <svg/>d</p><svg><text>x</text></svg></article>"
+    assert [text for text, _ in page_blocks(page)] == ["a b", "c d"]
