@@ -3,8 +3,8 @@
 Two texts can only reach the wanted similarity if they share one of their rarest
 shingles, and only if their sizes are close.  Texts that share such a shingle form
 a tile whose hub is the text that shares most with the others; inside a tile,
-hashed bitmaps bound the overlap from above, and pairs that pass are settled by
-intersecting sorted shingle arrays.  Most copies link to a hub at once.  Pairs
+hashed bitmaps bound the overlap from above, and only texts of pairs that pass are
+moved, to be settled by intersecting sorted shingle arrays.  Most copies link to a hub at once.  Pairs
 between groups that are still apart are listed afterwards, in tiles by size, and
 only where the places of the shared shingle leave room for the wanted overlap.
 """
@@ -75,11 +75,26 @@ def _slices(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[np.ndarray
         yield part, shingle_sets([t if isinstance(t, str) else None for t in part["text"]])
 
 
-def overlap_bound(a: np.ndarray, b: np.ndarray) -> int:
-    """Upper bound of the common elements from bitmaps of parities, as wide as the larger set."""
-    width = 1 << int(max(len(a), len(b), 64) - 1).bit_length()
-    maps = [np.packbits((np.bincount((x & _U(width - 1)).astype(np.int64), minlength=width) & 1).astype(bool)) for x in (a, b)]
-    return (len(a) + len(b) - int(np.bitwise_count(maps[0] ^ maps[1]).sum())) // 2
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """One bit for each bucket of hashes, set if it holds an odd number of them; at least as many bits as shingles."""
+    width = 1 << int(max(len(shingles), 64) - 1).bit_length()
+    counts = np.bincount((shingles & _U(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def overlap_bound(n: int, bitmap: bytes, m: int, other: bytes) -> int:
+    """Upper bound of the common elements of two sets, from their sizes and bitmaps.
+
+    The halves of a wider bitmap, combined by exclusive or, are the bitmap of half the width.
+    """
+    a, b = sorted((np.frombuffer(bitmap, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    b = np.bitwise_xor.reduce(b.reshape(-1, len(a)))
+    return (n + m - int(np.bitwise_count(a ^ b).sum())) // 2
+
+
+def _needed(n: int, m: int, percent: int) -> int:
+    """Common elements that two sets of these sizes need for a Jaccard similarity of ``percent`` of 100."""
+    return -(-percent * (n + m) // (100 + percent))
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -87,15 +102,12 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     small, large = sorted((a, b), key=len)
     if not len(small) or 100 * len(small) < percent * len(large):
         return False
-    needed = -(-percent * (len(a) + len(b)) // (100 + percent))
-    if overlap_bound(a, b) < needed:
-        return False
     at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-    return int((large[at] == small).sum()) >= needed
+    return int((large[at] == small).sum()) >= _needed(len(a), len(b), percent)
 
 
 def _survey(docs: DataFrame) -> DataFrame:
-    """A fingerprint of each text's shingle set, and counts of shingles that recur between texts of a task."""
+    """Fingerprint and bitmap of each text's shingle set, and counts of shingles that recur between texts of a task."""
 
     def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[np.ndarray] = []
@@ -103,7 +115,8 @@ def _survey(docs: DataFrame) -> DataFrame:
             for part, sets in _slices(batch):
                 yield pd.DataFrame({"id": part["id"].to_numpy(), "n": [len(s) for s in sets],
                                     "f": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                                    "g": [int(_mix(s ^ _STEP).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
+                                    "g": [int(_mix(s ^ _STEP).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                                    "bitmap": [parity_bitmap(s) for s in sets]})
                 held += sets
                 if sum(map(len, held)) > BYTES_AT_ONCE:
                     yield recurring(held)
@@ -113,9 +126,10 @@ def _survey(docs: DataFrame) -> DataFrame:
 
     def recurring(sets: list[np.ndarray]) -> pd.DataFrame:
         shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-        return pd.DataFrame({"id": None, "n": n[n > 2], "f": shingles[n > 2].view(np.int64), "g": 0})
+        return pd.DataFrame({"id": None, "n": n[n > 2], "f": shingles[n > 2].view(np.int64), "g": 0,
+                             "bitmap": None})
 
-    return docs.mapInPandas(survey, "id long, n long, f long, g long")
+    return docs.mapInPandas(survey, "id long, n long, f long, g long, bitmap binary")
 
 
 def _rare_shingles(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
@@ -182,14 +196,33 @@ def _pairs_apart(met: DataFrame, percent: int) -> DataFrame:
         (F.col("group") != F.col("g")) & size & fits).select("id", "hub").distinct()
 
 
-def _settle(pairs: DataFrame, docs: DataFrame, percent: int, tile: int = 500) -> DataFrame:
-    """Those of the pairs ``(id, hub)`` that are similar; texts are compared where their hub is, ``tile`` at a time."""
+def _within_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(id, hub, tile)`` whose bitmaps leave room for the wanted overlap."""
+    hubs = pairs.select(F.col("hub").alias("id"), "hub", "tile").distinct()
+    bitmaps = lookup_join(sets, hubs, "id").select("hub", "tile", F.col("n").alias("m"), F.col("bitmap").alias("other"))
+    met = lookup_join(sets, pairs, "id").select("id", "hub", "tile", "n", "bitmap").join(bitmaps, ["hub", "tile"])
+
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[[overlap_bound(n, own, m, other) >= _needed(n, m, percent) for n, own, m, other in zip(
+                batch["n"], batch["bitmap"], batch["m"], batch["other"])], ["id", "hub", "tile"]]
+
+    return met.mapInPandas(bound, "id long, hub long, tile int").distinct()
+
+
+def _settle(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int, tile: int = 500) -> DataFrame:
+    """Those of the pairs ``(id, hub)`` that are similar; texts are compared where their hub is, ``tile`` at a time.
+
+    Only texts of pairs that pass the bound of their bitmaps are moved.
+    """
     tiles = pairs.groupBy("hub").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
     part = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    spokes = pairs.join(tiles, "hub").select("id", "hub", part.alias("tile"), F.lit(1).alias("spoke"))
-    hubs = tiles.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), F.lit(0))
-    # Few texts take part; unless they are very many, the others are left out before any text is moved.
-    placed = lookup_join(docs, checkpoint(spokes.union(hubs)), "id").select("hub", "tile", "spoke", "id", "text")
+    tiled = checkpoint(pairs.join(tiles, "hub").select("id", "hub", part.alias("tile")))
+    spokes = checkpoint(_within_bound(tiled, sets, percent))
+    hubs = spokes.select(F.col("hub").alias("id"), "hub", "tile", F.lit(0).alias("spoke")).distinct()
+    # Unless they are very many, the texts that take part are picked out before any text is moved.
+    placed = lookup_join(docs, checkpoint(spokes.withColumn("spoke", F.lit(1)).union(hubs)), "id").select(
+        "hub", "tile", "spoke", "id", "text")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hub, own = None, np.array([], dtype=np.uint64)
@@ -240,11 +273,11 @@ def link_texts(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id", text:
     # First each text against the hub that it shares most with, then all pairs that are still apart.
     best = met.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("shared")).groupBy("id").agg(
         F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
-    near = checkpoint(_settle(best, docs, percent))
+    near = checkpoint(_settle(best, docs, sets, percent))
     group = connected_components(near, "id", "hub")
     apart = met.join(group, "id", "left").select("key", "id", "n", "place", "rank", F.coalesce("component_id", "id").alias("group"))
     pairs = checkpoint(_pairs_apart(apart, percent))
-    links = near.union(_settle(pairs, docs, percent)).union(copies.where("id <> first").select("id", "first"))
+    links = near.union(_settle(pairs, docs, sets, percent)).union(copies.where("id <> first").select("id", "first"))
     component = connected_components(links, "id", "hub")
     return sets.join(component, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

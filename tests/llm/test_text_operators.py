@@ -13,7 +13,7 @@ from cohortlab.llm.language_parsing import identify_languages, train_languages
 from cohortlab.llm.licence_scan import TEMPLATES, scan_licences
 from cohortlab.llm.piece_tokens import token_ids
 from cohortlab.llm.quality_outliers import reject_outliers
-from cohortlab.llm.shingle_join import link_texts, overlap_bound, shingle_sets
+from cohortlab.llm.shingle_join import link_texts, overlap_bound, parity_bitmap, shingle_sets
 from cohortlab.llm.source_mixing import mix_sources
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,9 +59,11 @@ def test_components_match_all_pairs(spark, mixed_texts):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-def test_bitmap_bound_is_never_below_the_overlap():
-    a, b = shingle_sets([" ".join(f"w{i}" for i in range(300)), " ".join(f"w{i}" for i in range(100, 420))])
-    assert len(set(a.tolist()) & set(b.tolist())) == 196 <= overlap_bound(a, b) < len(a)
+@pytest.mark.parametrize("last, end, common", [(300, 420, 196), (500, 650, 396)])
+def test_bitmap_bound_is_never_below_the_overlap(last, end, common):
+    a, b = shingle_sets([" ".join(f"w{i}" for i in range(last)), " ".join(f"w{i}" for i in range(100, end))])
+    assert len(set(a.tolist()) & set(b.tolist())) == common
+    assert common <= overlap_bound(len(a), parity_bitmap(a), len(b), parity_bitmap(b)) < len(a)
 
 
 def test_quality_counts_and_outliers(spark):
