@@ -180,13 +180,20 @@ def _pairs_apart(met: DataFrame, percent: int) -> DataFrame:
     rows = met.select("*", F.min("group").over(key).alias("low"), F.max("group").over(key).alias("high"),
                       F.max(F.struct("rank", "group")).over(key)["group"].alias("main")).where("low < high")
     left = (F.col("n") - F.col("place")) * (100 + percent)
-    smaller = rows.where(left >= 2 * percent * F.col("n")).select(
-        "key", band("n").alias("band"), (F.col("group") == F.col("main")).alias("in_main"), "id", "n", "group", left.alias("left"))
-    least = F.ceil(F.col("n") * percent / 100)
-    most = F.least("n", F.floor((left - F.col("n") * percent) / percent))
+    early = left >= 2 * percent * F.col("n")
+    in_main = F.col("group") == F.col("main")
+    # What the key's possible smaller partners have in common rules out most texts as the larger one.
+    among = lambda value: F.when(early, value)
+    rows = rows.select("*", F.min(among(F.col("n"))).over(key).alias("shortest"), F.max(among(F.col("n"))).over(key).alias("longest"),
+                       F.min(among(F.col("group"))).over(key).alias("first"), F.max(among(F.col("group"))).over(key).alias("last"))
+    smaller = rows.where(early).select(
+        "key", band("n").alias("band"), in_main.alias("in_main"), "id", "n", "group", left.alias("left"))
+    rows = rows.where((F.col("first") != F.col("group")) | (F.col("last") != F.col("group")))
+    least = F.greatest(F.ceil(F.col("n") * percent / 100), "shortest")
+    most = F.least("n", F.floor((left - F.col("n") * percent) / percent), "longest")
     larger = rows.select("*", least.alias("least"), most.alias("most")).where("least <= most").select(
         "key", F.explode(F.sequence(band("least"), band("most"))).alias("band"), F.col("id").alias("hub"), F.col("n").alias("m"),
-        F.col("group").alias("g"), "most", F.when(F.col("group") == F.col("main"), F.array(F.lit(False))).otherwise(
+        F.col("group").alias("g"), "most", F.when(in_main, F.array(F.lit(False))).otherwise(
             F.array(F.lit(False), F.lit(True))).alias("meets"))
     larger = larger.select("*", F.explode("meets").alias("in_main")).drop("meets")
     size = F.struct("n", "id") < F.struct(F.col("m").alias("n"), F.col("hub").alias("id"))
