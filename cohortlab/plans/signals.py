@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import clustering as CL
 from cohortlab.operators import metrics as ME
 from cohortlab.operators import signals as SG
+from cohortlab.operators.epochs import CURVE, train_by_epochs
 from cohortlab.session import output_dir
 from cohortlab.sources.tables import SIGNAL_COLUMNS, read_table
 from cohortlab.sources.text import write_delimited
@@ -110,6 +111,13 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _seizure_model(spark, tables_dir).curve
 
 
+def learning_curve_columns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy and loss after each of 500 passes over the training segments; stores the model of the best epoch."""
+    fitted = train_by_epochs(load_seizure_signals(spark, tables_dir), N_CLASSES, HIDDEN, seed=SEED)
+    fitted.model.save(spark, f"{out_dir or output_dir(spark, 'seizure_epochs')}/model")
+    return spark.createDataFrame(fitted.curve, CURVE)
+
+
 def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every segment with a trained multinomial linear model applied batch by batch."""
     signals = load_seizure_signals(spark, tables_dir)
