@@ -125,11 +125,9 @@ def covered_before(starts: np.ndarray, run: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.cumsum(edges)[: len(starts)] > 0)])
 
 
-def run_keys(words: list[str], run: int) -> np.ndarray:
-    """A hash of the ``run`` words from each place on, as far as the page has so many."""
-    if len(words) < run:
-        return np.zeros(0, dtype=np.int64)
-    hashes, n = pd.util.hash_array(np.array(words, dtype=object)), len(words) - run + 1
+def run_keys(hashes: np.ndarray, run: int) -> np.ndarray:
+    """A hash of the ``run`` words from each place on, as far as there are so many, from the hashes of the words."""
+    n = max(0, len(hashes) - run + 1)
     keys = np.zeros(n, dtype=np.uint64)
     for k in range(run):
         keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
@@ -142,9 +140,17 @@ def open_runs(text: str, places: str, run: int) -> np.ndarray:
     decides = np.repeat([place in (OPEN, NAMED, INSIDE) for place in places], [len(b) for b in words])
     if not decides.any():
         return np.zeros(0, dtype=np.int64)
-    keys = run_keys([w for b in words for w in b], run)
+    words = np.array([w for b in words for w in b], dtype=object)
     before = np.concatenate([[0], np.cumsum(decides)])
-    return np.unique(keys[before[run:] > before[: len(keys)]]) if len(keys) else keys
+    # Only words within reach of such a block are hashed.
+    at = np.arange(len(words))
+    near = before[np.minimum(at + run, len(words))] > before[np.maximum(at - run + 1, 0)]
+    found = []
+    for begin, end in np.flatnonzero(np.diff(near, prepend=False, append=False)).reshape(-1, 2):
+        keys = run_keys(pd.util.hash_array(words[begin:end]), run)
+        touches = before[begin + run : begin + run + len(keys)] > before[begin : begin + len(keys)]
+        found.append(keys[touches])
+    return np.unique(np.concatenate(found))
 
 
 def main_texts(pages: pd.DataFrame, run: int, covered: float, elsewhere: np.ndarray | None = None) -> list[str]:
@@ -158,12 +164,13 @@ def main_texts(pages: pd.DataFrame, run: int, covered: float, elsewhere: np.ndar
     ends = np.cumsum([sum(map(len, page)) + 1 for page in words])
     page = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
     codes: dict = {}
-    found_on = run_pages(np.array([codes.setdefault(w, len(codes)) for w in stream]), page, run)
+    tokens = np.array([codes.setdefault(w, len(codes)) for w in stream])
+    found_on = run_pages(tokens, page, run)
     repeats = found_on >= 2
     if elsewhere is not None and len(elsewhere):
-        for own, at in zip(words, np.concatenate([[0], ends[:-1]])):
-            keys = run_keys([w for b in own for w in b], run)
-            repeats[at : at + len(keys)] |= np.isin(keys, elsewhere)
+        hashes = pd.util.hash_array(np.array([w if isinstance(w, str) else "" for w in codes], dtype=object))
+        keys = run_keys(hashes[tokens], run)[: max(0, len(tokens) - run)]
+        repeats[: len(keys)] |= np.isin(keys, elsewhere) & (page[: len(keys)] == page[run:])
     twice = covered_before(repeats, run)
     often = covered_before(found_on >= max(ARTICLE_PAGES, ARTICLE_SHARE * len(words)), run)
     # Blocks marked by a name are often too short for a run, so they also repeat as a whole.
@@ -211,7 +218,8 @@ def extract_main_text(pages: DataFrame, run: int = 8, covered: float = 0.5, shar
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [open_runs(t, p, run) for t, p in zip(batch["texts"], batch["places"])]
+            blocks = [page_blocks(h if isinstance(h, str) else None) for h in batch["html"]]
+            found = [open_runs("\n".join(t for t, _ in b), "".join(p for _, p in b), run) for b in blocks]
             sizes = [len(f) for f in found]
             yield pd.DataFrame({"host": np.repeat(batch["host"].to_numpy(), sizes), "shard": np.repeat(batch["shard"].to_numpy(), sizes),
                                 "key": np.concatenate([np.zeros(0, dtype=np.int64), *found])})
@@ -220,13 +228,12 @@ def extract_main_text(pages: DataFrame, run: int = 8, covered: float = 0.5, shar
         return shard[["page_id", "url"]].assign(text=main_texts(shard, run, covered, repeated["key"].to_numpy()))
 
     shard = F.pmod(F.xxhash64("page_id"), F.coalesce("shards", F.lit(1))).alias("shard")
-    # Written out, the blocks are cut only once for both uses.
-    folder = output_dir(spark, "page-blocks")
-    rows.mapInPandas(cut, "page_id long, url string, host string, texts string, places string").join(
-        F.broadcast(sizes), "host", "left").select("*", shard).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
-    repeated = blocks.where("shards > 1").select("host", "shard", "texts", "places").mapInPandas(
+    rows = rows.join(F.broadcast(sizes), "host", "left").select("*", shard)
+    # Pages of large hosts are cut into blocks twice: that costs less than keeping their texts on disk in between.
+    repeated = rows.where("shards > 1").select("host", "shard", "html").mapInPandas(
         runs, "host string, shard long, key long").groupBy("host", "key").agg(F.collect_set("shard").alias("shards")).where(
         F.size("shards") > 1).select("host", F.explode("shards").alias("shard"), "key")
-    return blocks.drop("shards").groupBy("host", "shard").cogroup(repeated.groupBy("host", "shard")).applyInPandas(
+    blocks = rows.drop("shards").mapInPandas(
+        cut, "page_id long, url string, host string, shard long, texts string, places string")
+    return blocks.groupBy("host", "shard").cogroup(repeated.groupBy("host", "shard")).applyInPandas(
         extract, "page_id long, url string, text string")
