@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.operators import courses as CO
 from cohortlab.operators import features as FE
 from cohortlab.operators import phenotype as PH
 from cohortlab.operators import records as R
@@ -181,3 +182,18 @@ def matched_case_control_study(spark: SparkSession, tables_dir: str, out_dir: st
     cases = labels.where("label = 1").select("patient_id")
     R.cohort_except(cases, pairs.select("case_id")).write.mode("overwrite").parquet(f"{out}/unmatched_cases")
     return PH.compare_pairs(pairs, records)
+
+
+def phenotype_survival(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole survival job: label patients, store the labels, and follow each group from the first record to death."""
+    out, records = out_dir or output_dir(spark, "survival"), clinical_records(spark, tables_dir)
+    PH.phenotype(records).write.mode("overwrite").parquet(f"{out}/labels")
+    return CO.survival_curve(spark.read.parquet(f"{out}/labels"), records, read_table(spark, tables_dir, "mortality"))
+
+
+def treatment_pathways(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole pathway job: find the diabetes cases, store them, and count in which order they start their drugs."""
+    out = out_dir or output_dir(spark, "pathways")
+    phenotype_cases(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/cases")
+    orders = R.medication_records(read_table(spark, tables_dir, "med_orders"))
+    return CO.treatment_turns(spark.read.parquet(f"{out}/cases"), orders, PH.TYPE1_MED + PH.TYPE2_MED)
