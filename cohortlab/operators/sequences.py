@@ -85,3 +85,25 @@ def pad_sequences(sequences: DataFrame, batch_col: str = "split", subject_col: s
     starts = numbered.groupBy(batch_col).agg(F.min("_pos").alias("_start"))
     return numbered.join(F.broadcast(starts), batch_col).withColumn(
         "rank", (F.col("_pos") - F.col("_start") + 1).cast("int")).drop("_pos", "_start")
+
+
+def comorbidity(categories: DataFrame) -> DataFrame:
+    """How often two categories occur in the same subject, and which of them comes first.
+
+    Takes ``subject_id, category, time`` and returns ``category_a, category_b, subjects,
+    a_first, b_first, jaccard`` for each pair in ascending order that a subject has.
+    Equal first times count for neither.  Repeats are merged before pairs are
+    formed, so a subject has at most as many entries as there are categories.
+    """
+    firsts = categories.where("category is not null").groupBy("subject_id", "category").agg(F.min("time").alias("time"))
+    held = firsts.groupBy("subject_id").agg(F.array_sort(F.collect_list(F.struct("category", "time"))).alias("held"))
+    pairs = held.select("held", F.posexplode("held").alias("at", "a")).select(
+        "a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
+    counts = pairs.groupBy(F.col("a.category").alias("category_a"), F.col("b.category").alias("category_b")).agg(
+        F.count("*").alias("subjects"), F.count_if(F.col("a.time") < F.col("b.time")).alias("a_first"),
+        F.count_if(F.col("a.time") > F.col("b.time")).alias("b_first"))
+    total = firsts.groupBy("category").agg(F.count("*").alias("n"))
+    side = lambda name: total.select(F.col("category").alias(f"category_{name}"), F.col("n").alias(f"n_{name}"))
+    either = F.col("n_a") + F.col("n_b") - F.col("subjects")
+    return counts.join(side("a"), "category_a").join(side("b"), "category_b").select(
+        "category_a", "category_b", "subjects", "a_first", "b_first", (F.col("subjects") / either).alias("jaccard"))

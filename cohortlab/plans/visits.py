@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.scalar import icd9_chapter, map_codes
+from cohortlab.functions.scalar import icd9_category, icd9_chapter, map_codes
 from cohortlab.operators import clustering as CL
 from cohortlab.operators import sequences as SQ
 from cohortlab.operators.signals import fading_memory, score_batches
@@ -125,3 +125,10 @@ def icd9_chapter_mortality(spark: SparkSession, tables_dir: str,
     counts = groups.join(read_table(spark, tables_dir, "icu_mortality"), "subject_id").groupBy("chapter").agg(
         F.count("*").alias("subjects"), F.count_if(F.col("mortality") == 1).alias("deaths"))
     return counts.select("*", (F.col("deaths") / F.col("subjects")).alias("mortality_rate"))
+
+
+def diagnosis_comorbidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole comorbidity job: overlap and order of any two diagnosis categories within ICU subjects."""
+    stays = read_table(spark, tables_dir, "admissions").select("hadm_id", "subject_id", F.col("admittime").alias("time"))
+    codes = read_table(spark, tables_dir, "diagnoses_icd").select("hadm_id", icd9_category("icd9_code").alias("category"))
+    return SQ.comorbidity(codes.join(stays, "hadm_id"))

@@ -7,7 +7,7 @@ from cohortlab.plans import visits as V
 from tests.compare import assert_matches_sql
 
 QUERIES = ["icd9_category_vocabulary", "visit_sequences", "visit_multi_hot", "padded_visit_batches",
-           "visit_sequence_etl"]
+           "visit_sequence_etl", "diagnosis_comorbidity"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -48,3 +48,10 @@ def test_sequence_scoring_laws(spark, sf001):
     test_ids = {r.subject_id for r in spark.read.parquet(f"{sf001}/icu_mortality.parquet").where("split = 'test'").collect()}
     assert {r.SUBJECT_ID for r in out} == test_ids
     assert all(0.0 <= r.MORTALITY <= 1.0 for r in out)
+
+
+def test_comorbidity_of_repeats_ties_and_nulls(spark):
+    rows = [(1, "b", 1), (1, "b", 3), (1, "a", 2), (2, "a", 5), (2, "b", 5), (2, "b", 5), (3, "a", 1), (3, None, 1), (4, "c", 1)]
+    table = spark.createDataFrame(rows, "subject_id long, category string, time int")
+    assert [tuple(r) for r in SQ.comorbidity(table).collect()] == [("a", "b", 2, 0, 1, 2 / 3)]
+    assert SQ.comorbidity(table.limit(0)).count() == 0
