@@ -29,6 +29,8 @@ from cohortlab.session import checkpoint
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Bytes of records that one read fetches.
 RANGE = 4_000_000
+#: Ranges that a task reads one after another when there are more than the cores need.
+RANGES_PER_TASK = 64
 
 
 def open_store(path: str):
@@ -181,5 +183,8 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
                     rows = [r[: len(names)] for r in _records(file.read_at(length, begin))]
                 yield pd.DataFrame(rows, columns=names)
 
-    ranges = packages.select("path").mapInPandas(locate, "path string, begin long, length long")
-    return ranges.repartition("path", "begin").mapInPandas(fetch, schema + ", payload binary" * payloads)
+    ranges = checkpoint(packages.select("path").mapInPandas(locate, "path string, begin long, length long"))
+    # The rows are tiny, but each stands for much to read: without a number they would all be merged into one task.
+    n_ranges, cores = ranges.count(), packages.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, min(n_ranges, max(4 * cores, n_ranges // RANGES_PER_TASK)))
+    return ranges.repartitionByRange(n_tasks, "path", "begin").mapInPandas(fetch, schema + ", payload binary" * payloads)

@@ -1,5 +1,7 @@
 """Vectors against brute force, pages against known articles, archives and transcripts as round trips; inputs are made up."""
 
+import base64
+import hashlib
 import io
 import zipfile
 
@@ -109,3 +111,21 @@ def test_text_after_a_closed_drawing_stays():
     from cohortlab.llm.page_text import page_blocks
     page = "<article><p>a b</p><svg viewBox='0 0 1 1'/><p>c <svg/>d</p><svg><text>x</text></svg></article>"
     assert [text for text, _ in page_blocks(page)] == ["a b", "c d"]
+
+
+def test_archive_reads_are_spread_and_digests_are_those_of_the_payloads(spark, scratch_dir):
+    # Pages made up for the test: copies, an empty page and a missing one.
+    pages = [(i, f"http://h/{i}", page) for i, page in enumerate(["<p>é</p>" * 40, "x", "x", "", None, "y" * 3000, "x", "z"])]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    packages = write_packages(table, f"{scratch_dir}/p", package_bytes=300)
+    records = read_packages(packages)
+    assert packages.count() > 3 and records.rdd.getNumPartitions() == packages.count()
+    last = {page or "": i for i, _, page in pages}
+    want = set()
+    for i, _, page in pages:
+        data, stored = (page or "").encode(), last[page or ""]
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        want.add((f"urn:page:{i}", "response" if stored == i else "revisit", None if stored == i else f"urn:page:{stored}", digest, len(data)))
+    got = records.select("record_id", "record_type", "refers_to", "payload_digest", "payload_bytes").collect()
+    assert len(got) == len(pages) and {tuple(r) for r in got} == want
+    assert read_packages(write_packages(table.limit(0), f"{scratch_dir}/none")).count() == 0
