@@ -37,6 +37,18 @@ def test_pca_matches_numpy_up_to_sign(spark, sf0001):
         assert np.allclose(actual[:, c] * sign, expected[:, c], atol=1e-6)
 
 
+def _sparse(spark, rows):
+    return spark.createDataFrame(rows, "patient_id string, indices array<int>, values array<double>")
+
+
+def test_dense_rows_are_built_a_few_at_a_time(spark):
+    size = 20_000
+    vectors = _sparse(spark, [(str(i), [i], [1.0]) for i in range(300)]).coalesce(1)
+    standardized = CL.standardize_sparse(vectors, size)
+    held = standardized.map_rows("patient_id", lambda rows: np.full((len(rows), 1), float(rows.size)), "held").collect()
+    assert len(held) == 300 and max(r.held[0] for r in held) <= CL.DENSE_ELEMENTS < 300 * size
+
+
 def test_online_update_worked_example(spark):
     df = spark.createDataFrame([([1.0],), ([2.0],), ([9.0],)], "x array<double>")
     out = CL.online_kmeans_update(df, "x", CL.Centres([[0.0], [10.0]], [0.5, 0.5]), decay=1.0, unit="points")
