@@ -49,6 +49,17 @@ def test_dense_rows_are_built_a_few_at_a_time(spark):
     assert len(held) == 300 and max(r.held[0] for r in held) <= CL.DENSE_ELEMENTS < 300 * size
 
 
+def test_covariance_from_sparse_entries_matches_dense_rows(spark):
+    # Random sparse rows, made up for the test: one of them empty, one element the same everywhere.
+    rng = np.random.default_rng(5)
+    dense = np.where(rng.random((60, 37)) < 0.3, rng.normal(50, 9, (60, 37)), 0.0)
+    dense[7], dense[:, 3] = 0.0, 0.0
+    rows = [(str(i), [int(j) for j in np.flatnonzero(x)], [float(v) for v in x[x != 0]]) for i, x in enumerate(dense)]
+    deviation = dense.std(axis=0, ddof=1)
+    expected = np.cov((dense - dense.mean(axis=0)) / np.where(deviation > 0, deviation, 1.0), rowvar=False)
+    assert np.allclose(CL.covariance(CL.standardize_sparse(_sparse(spark, rows), 37)), expected, atol=1e-10)
+
+
 def test_online_update_worked_example(spark):
     df = spark.createDataFrame([([1.0],), ([2.0],), ([9.0],)], "x array<double>")
     out = CL.online_kmeans_update(df, "x", CL.Centres([[0.0], [10.0]], [0.5, 0.5]), decay=1.0, unit="points")
