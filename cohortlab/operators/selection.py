@@ -6,36 +6,35 @@ over the fold's training samples fits all of them side by side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.functions.scalar import sigmoid
 from cohortlab.operators.indexing import lookup_join
-from cohortlab.operators.learning import MAX_FIT_ROWS, bound_samples
+from cohortlab.operators.learning import MAX_FIT_ROWS, bound_samples, fit_in_order, widened
 from cohortlab.operators.metrics import grouped_auc
 from cohortlab.session import checkpoint
 
 
-def _fit_settings(settings: list[tuple[float, float]], order_col: str):
+def _fit_settings(settings: list[tuple[float, float]]):
     rate = np.array([[eta] for eta, _ in settings])
     decay = np.array([[1.0 - 2.0 * mu * eta] for eta, mu in settings])
 
-    def fit(samples: pd.DataFrame) -> pd.DataFrame:
-        samples = samples.sort_values(order_col, kind="mergesort")
-        size = 1 + max((max(i) for i in samples["indices"] if len(i)), default=-1)
-        weights = np.zeros((len(settings), size))
-        for at, values, label in zip(samples["indices"], samples["values"], samples["label"]):
-            at, values = np.asarray(at, dtype=np.int64), np.asarray(values, dtype=np.float64)
+    def fit(samples: Iterator[tuple]) -> pd.DataFrame:
+        weights = np.zeros((len(settings), 0))
+        for at, values, label in samples:
+            weights = widened(weights, int(at.max(initial=-1)) + 1)
             own = weights[:, at]
             p = 0.5 * (1.0 + np.tanh(0.5 * (own @ values)))
             weights[:, at] = decay * own - rate * (p - label)[:, None] * values
         used = np.flatnonzero(weights.any(axis=0))
-        return pd.DataFrame({"fold": samples["held_out"].iloc[0], "idx": used, "weights": list(weights[:, used].T)})
+        return pd.DataFrame({"idx": used, "weights": list(weights[:, used].T)})
 
     return fit
 
@@ -54,8 +53,10 @@ def cross_validate(samples: DataFrame, etas: Sequence[float], mus: Sequence[floa
     samples = checkpoint(samples.select(order_col, "label", "indices", "values", "fold"))
     others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     training = bound_samples(samples.withColumn("held_out", F.explode(others)), ["held_out"], order_col, max_rows)
-    weights = checkpoint(training.groupBy("held_out").applyInPandas(
-        _fit_settings(settings, order_col), "fold int, idx int, weights array<double>"))
+    schema = T.StructType([training.schema["held_out"], T.StructField("idx", T.IntegerType()),
+                           T.StructField("weights", T.ArrayType(T.DoubleType()))])
+    weights = checkpoint(fit_in_order(training, ["held_out"], order_col, _fit_settings(settings), schema)
+                         .withColumnRenamed("held_out", "fold"))
 
     entries = samples.select(order_col, "fold", F.inline(F.arrays_zip(F.col("indices").alias("idx"), F.col("values").alias("value"))))
     margins = lookup_join(entries, weights, ["fold", "idx"]).groupBy(order_col).agg(F.array(*[

@@ -113,3 +113,21 @@ def test_training_is_one_pass_whatever_the_size_and_bounded_by_rows(spark):
     got = {r.idx: r.weight for r in train_logistic(df).collect()}
     assert all(abs(got[i] - w[i]) < 1e-12 for i in range(7))
     assert train_logistic(df, max_rows=3).count() <= 3
+
+
+def test_samples_of_a_model_are_streamed_in_order(spark):
+    import numpy as np
+    import pandas as pd
+
+    from cohortlab.operators.learning import fit_in_order
+    df = spark.range(25_000).selectExpr("id % 2 as model_id", "id as patient_id", "array(0) as indices",
+                                        "array(double(id)) as values", "0 as label").repartition(7)
+
+    def fit(samples):
+        assert iter(samples) is samples and not hasattr(samples, "__len__")
+        seen = np.array([values[0] for _, values, _ in samples])
+        return pd.DataFrame({"n": [len(seen)], "ascending": [bool((np.diff(seen) == 2).all())]})
+
+    schema = spark.createDataFrame([], "model_id long, n long, ascending boolean").schema
+    found = sorted(map(tuple, fit_in_order(df, ["model_id"], "patient_id", fit, schema).collect()))
+    assert found == [(0, 12_500, True), (1, 12_500, True)]
