@@ -2,6 +2,7 @@ import datetime as d
 
 import pytest
 
+from cohortlab.operators.features import align_to_index_date
 from cohortlab.plans import mortality as M
 from tests.compare import assert_matches_sql
 
@@ -85,3 +86,9 @@ def test_outcome_label_rules(spark):
     assert got["b"] == (0, None, d.date(2020, 1, 10)) and got["c"] == (0, None, d.date(2020, 1, 10))
     aligned = M.MortalityFeatures(events, deaths).aligned.collect()
     assert len(aligned) == 4 and sum(r.time_difference is None for r in aligned) == 1
+
+
+def test_events_are_not_sorted_to_be_aligned(spark, worked):
+    index = spark.createDataFrame(worked.index_dates.collect(), worked.index_dates.schema)
+    plan = align_to_index_date(worked.events, index)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
