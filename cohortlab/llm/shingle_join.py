@@ -30,8 +30,10 @@ _BYTES[65:91] = _BYTES[97:123]
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[32, 9, 10, 11, 12, 13]] = False
 _BYTES[~_SOLID] = 0
-#: Bytes of text hashed at once, which bounds a task's memory.
-BYTES_AT_ONCE = 4_000_000
+#: Bytes of text hashed at once, which bounds a task's memory; hashing takes some 50 bytes for each of them.
+BYTES_AT_ONCE = 1_000_000
+#: Shingles that a task counts together.
+COUNTED_AT_ONCE = 4_000_000
 #: Shingles that many texts share, of which this many at most are ranked by frequency.
 COMMON = 1 << 18
 
@@ -106,6 +108,13 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return int((large[at] == small).sum()) >= _needed(len(a), len(b), percent)
 
 
+def often(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than twice, and how often; the array is sorted in place, which saves copies of it."""
+    shingles.sort()
+    found, n = np.unique(shingles[2:][shingles[2:] == shingles[:-2]], return_counts=True)
+    return found, n + 2
+
+
 def _survey(docs: DataFrame) -> DataFrame:
     """Fingerprint and bitmap of each text's shingle set, and counts of shingles that recur between texts of a task."""
 
@@ -118,16 +127,15 @@ def _survey(docs: DataFrame) -> DataFrame:
                                     "g": [int(_mix(s ^ _STEP).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                                     "bitmap": [parity_bitmap(s) for s in sets]})
                 held += sets
-                if sum(map(len, held)) > BYTES_AT_ONCE:
+                if sum(map(len, held)) > COUNTED_AT_ONCE:
                     yield recurring(held)
                     held = []
         if held:
             yield recurring(held)
 
     def recurring(sets: list[np.ndarray]) -> pd.DataFrame:
-        shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-        return pd.DataFrame({"id": None, "n": n[n > 2], "f": shingles[n > 2].view(np.int64), "g": 0,
-                             "bitmap": None})
+        shingles, n = often(np.concatenate(sets))
+        return pd.DataFrame({"id": None, "n": n, "f": shingles.view(np.int64), "g": 0, "bitmap": None})
 
     return docs.mapInPandas(survey, "id long, n long, f long, g long, bitmap binary")
 

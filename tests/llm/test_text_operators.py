@@ -4,11 +4,14 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.llm import queries
+from cohortlab.llm import queries, shingle_join
 from cohortlab.llm.language_parsing import identify_languages, train_languages
 from cohortlab.llm.licence_scan import TEMPLATES, scan_licences
 from cohortlab.llm.piece_tokens import token_ids
@@ -154,3 +157,19 @@ def test_empty_table(spark, operator):
 
 def test_tokenizer_folder_is_set():
     assert os.path.exists(queries.piece_model())
+
+
+def test_shingles_of_many_texts_are_hashed_in_bounded_memory():
+    # Made-up text of 8 MB, in documents of 100 KB.
+    batch = pd.DataFrame({"id": range(80), "text": ["word " * 20_000] * 80})
+    tracemalloc.start()
+    try:
+        sizes = [len(s) for _, sets in shingle_join._slices(batch) for s in sets]
+        assert sizes == [1] * 80 and tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_shingles_that_occur_more_than_twice():
+    found, n = shingle_join.often(np.array([5, 1, 5, 2, 5, 1, 9, 9, 9, 9], dtype=np.uint64))
+    assert found.tolist() == [5, 9] and n.tolist() == [3, 4]
