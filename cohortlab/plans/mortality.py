@@ -171,7 +171,8 @@ def mortality_feature_job(mf: MortalityFeatures, out_dir: str) -> DataFrame:
     write_delimited(mf.normalized.orderBy("patient_id", "idx"), f"{out_dir}/normalized")
     write_lines(mf.vocabulary.orderBy("idx").select(F.concat_ws(" ", "idx", "event_id").alias("line")),
                 "line", f"{out_dir}/vocabulary")
-    result = mf.split_samples.select("patient_id", "label", "line", "split")
+    # Three folders and the caller read the samples, and each sort reads its input twice.
+    result = checkpoint(mf.split_samples.select("patient_id", "label", "line", "split"))
     write_lines(result.orderBy("patient_id"), "line", f"{out_dir}/samples")
     for part in ("train", "test"):
         write_lines(result.where(F.col("split") == part).orderBy("patient_id"), "line", f"{out_dir}/{part}")

@@ -92,3 +92,8 @@ def test_events_are_not_sorted_to_be_aligned(spark, worked):
     index = spark.createDataFrame(worked.index_dates.collect(), worked.index_dates.schema)
     plan = align_to_index_date(worked.events, index)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_feature_job_returns_stored_samples(spark, worked, scratch_dir):
+    plan = M.mortality_feature_job(worked, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
