@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.scalar import sigmoid
 from cohortlab.operators.indexing import lookup_join
-from cohortlab.operators.learning import MAX_FIT_ROWS, bound_samples, fit_in_order, widened
+from cohortlab.operators.learning import bound_samples, fit_in_order, widened
 from cohortlab.operators.metrics import grouped_auc
 from cohortlab.session import checkpoint
 
@@ -40,11 +40,11 @@ def _fit_settings(settings: list[tuple[float, float]]):
 
 
 def cross_validate(samples: DataFrame, etas: Sequence[float], mus: Sequence[float], folds: int,
-                   order_col: str = "patient_id", max_rows: int = MAX_FIT_ROWS) -> DataFrame:
+                   order_col: str = "patient_id", max_rows: int | None = None) -> DataFrame:
     """``eta, mu, n, loss, auc, best`` of every pair of parameters over sparse samples with a ``fold`` from 0 on.
 
     A fold is scored by models fitted on the other folds, in one pass of stochastic
-    gradient descent in ascending ``order_col`` over at most ``max_rows`` samples.
+    gradient descent in ascending ``order_col`` over all their samples, or at most ``max_rows``.
     Loss and ROC area are taken over all folds together; ``best`` marks the least
     loss, of equal ones the smallest ``eta``, then ``mu``.  Without samples the
     result is empty.
@@ -52,7 +52,9 @@ def cross_validate(samples: DataFrame, etas: Sequence[float], mus: Sequence[floa
     settings = list(product(sorted(etas), sorted(mus)))
     samples = checkpoint(samples.select(order_col, "label", "indices", "values", "fold"))
     others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    training = bound_samples(samples.withColumn("held_out", F.explode(others)), ["held_out"], order_col, max_rows)
+    training = samples.withColumn("held_out", F.explode(others))
+    if max_rows is not None:
+        training = bound_samples(training, ["held_out"], order_col, max_rows)
     schema = T.StructType([training.schema["held_out"], T.StructField("idx", T.IntegerType()),
                            T.StructField("weights", T.ArrayType(T.DoubleType()))])
     weights = checkpoint(fit_in_order(training, ["held_out"], order_col, _fit_settings(settings), schema)
