@@ -113,6 +113,9 @@ def test_training_is_one_pass_whatever_the_size_and_bounded_by_rows(spark):
     got = {r.idx: r.weight for r in train_logistic(df).collect()}
     assert all(abs(got[i] - w[i]) < 1e-12 for i in range(7))
     assert train_logistic(df, max_rows=3).count() <= 3
+    # Without a bound, no sample is left out, however many there are.
+    plans = [train_logistic(df, max_rows=most)._jdf.queryExecution().toString() for most in (None, 3)]
+    assert ["row_number" in plan for plan in plans] == [False, True]
 
 
 def test_samples_of_a_model_are_streamed_in_order(spark):
